@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlens.plans import behavior
+from marketlens.plans import ads, behavior, pages
 
 JOBS = {
     "hot_items": behavior.hot_items,
@@ -17,4 +17,22 @@ JOBS = {
     "shopper_sessions": behavior.shopper_sessions,
     "late_behavior_rows": behavior.late_behavior_rows,
     "ingest_behaviors": behavior.ingest_behaviors,
+    "ingest_access_log": pages.ingest_access_log,
+    "hot_pages": pages.hot_pages,
+    "hot_pages_report": pages.hot_pages_report,
+    "page_view_counts": pages.page_view_counts,
+    "hot_client_ips": pages.hot_client_ips,
+    "page_requests_by_method_hourly": pages.page_requests_by_method_hourly,
+    "unique_visitors_per_page_daily": pages.unique_visitors_per_page_daily,
+    "approx_unique_visitors_per_page_daily": pages.approx_unique_visitors_per_page_daily,
+    "late_page_requests": pages.late_page_requests,
+    "capped_ad_clicks": ads.capped_ad_clicks,
+    "ad_blacklist_warnings": ads.ad_blacklist_warnings,
+    "ad_click_daily_counts": ads.ad_click_daily_counts,
+    "blacklist_by_province_daily": ads.blacklist_by_province_daily,
+    "ad_clicks_by_province_capped": ads.ad_clicks_by_province_capped,
+    "raw_ad_clicks_by_province": ads.raw_ad_clicks_by_province,
+    "top_ads_per_province": ads.top_ads_per_province,
+    "ad_clicks_by_city_hourly": ads.ad_clicks_by_city_hourly,
+    "ingest_ad_clicks": ads.ingest_ad_clicks,
 }
