@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlens.plans import ads, behavior, pages
+from marketlens.plans import ads, behavior, marketing, pages
 
 JOBS = {
     "hot_items": behavior.hot_items,
@@ -35,4 +35,10 @@ JOBS = {
     "top_ads_per_province": ads.top_ads_per_province,
     "ad_clicks_by_city_hourly": ads.ad_clicks_by_city_hourly,
     "ingest_ad_clicks": ads.ingest_ad_clicks,
+    "marketing_by_channel": marketing.marketing_by_channel,
+    "marketing_daily_totals_by_channel": marketing.marketing_daily_totals_by_channel,
+    "approx_marketing_users_per_channel": marketing.approx_marketing_users_per_channel,
+    "marketing_funnel_by_channel": marketing.marketing_funnel_by_channel,
+    "install_to_uninstall_time": marketing.install_to_uninstall_time,
+    "ingest_marketing_events": marketing.ingest_marketing_events,
 }
