@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlens.plans import ads, behavior, marketing, pages
+from marketlens.plans import ads, behavior, logins, marketing, pages
 
 JOBS = {
     "hot_items": behavior.hot_items,
@@ -41,4 +41,13 @@ JOBS = {
     "marketing_funnel_by_channel": marketing.marketing_funnel_by_channel,
     "install_to_uninstall_time": marketing.install_to_uninstall_time,
     "ingest_marketing_events": marketing.ingest_marketing_events,
+    "login_fail_bursts": logins.login_fail_bursts,
+    "login_fail_consecutive": logins.login_fail_consecutive,
+    "login_fail_pairs": logins.login_fail_pairs,
+    "login_success_after_burst": logins.login_success_after_burst,
+    "login_fail_counts_by_ip_hourly": logins.login_fail_counts_by_ip_hourly,
+    "accounts_per_ip_daily": logins.accounts_per_ip_daily,
+    "attacked_accounts_daily": logins.attacked_accounts_daily,
+    "shared_ip_account_groups": logins.shared_ip_account_groups,
+    "ingest_logins": logins.ingest_logins,
 }
