@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlens.plans import ads, behavior, logins, marketing, pages
+from marketlens.plans import ads, behavior, logins, marketing, monitoring, orders, pages
 
 JOBS = {
     "hot_items": behavior.hot_items,
@@ -50,4 +50,17 @@ JOBS = {
     "attacked_accounts_daily": logins.attacked_accounts_daily,
     "shared_ip_account_groups": logins.shared_ip_account_groups,
     "ingest_logins": logins.ingest_logins,
+    "order_pay_timeouts": orders.order_pay_timeouts,
+    "paid_orders": orders.paid_orders,
+    "timed_out_orders": orders.timed_out_orders,
+    "order_outcomes_daily": orders.order_outcomes_daily,
+    "order_pay_latency_daily": orders.order_pay_latency_daily,
+    "approx_pay_latency_quantiles": orders.approx_pay_latency_quantiles,
+    "duplicate_payments": orders.duplicate_payments,
+    "orphan_payments": orders.orphan_payments,
+    "payment_receipt_reconciliation": orders.payment_receipt_reconciliation,
+    "receipts_by_channel_daily": orders.receipts_by_channel_daily,
+    "ingest_receipts": orders.ingest_receipts,
+    "ingest_orders": orders.ingest_orders,
+    "event_time_disorder_stats": monitoring.event_time_disorder_stats,
 }
