@@ -1,0 +1,53 @@
+"""Mergeable heavy-hitter summaries (Misra-Gries) computed with Arrow batches.
+
+A summary with ``k`` counters keeps every key whose count exceeds
+``n / (k + 1)`` and under-counts any key by at most ``n / (k + 1)``, where
+``n`` is the number of items summarised.  Summaries merge by adding
+counters and subtracting the ``(k + 1)``-th largest (Agarwal et al.,
+"Mergeable Summaries", PODS 2012), so each task summarises its share and
+summaries are merged per group: memory per task and per group is ``O(k)``
+whatever the data volume.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _shrink(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def heavy_hitters(df: DataFrame, group: str, key: str, k: int) -> DataFrame:
+    """``group, key, estimate`` with at most ``k`` keys per group.
+
+    ``estimate`` never exceeds the exact count and falls short of it by at
+    most ``n_group / (k + 1)``.  Keys must be non-null ``bigint`` values and
+    ``group`` a ``bigint``.
+    """
+    schema = f"{group} bigint, {key} bigint, estimate bigint"
+
+    def summarise(batches):
+        summaries: dict[int, pd.Series] = {}
+        for pdf in batches:
+            for g, part in pdf.groupby(group):
+                counts = part[key].value_counts()
+                prev = summaries.get(g)
+                merged = counts if prev is None else prev.add(counts, fill_value=0)
+                summaries[g] = _shrink(merged, k)
+        for g, s in summaries.items():
+            yield pd.DataFrame({group: g, key: s.index.astype("int64"), "estimate": s.values.astype("int64")})
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = _shrink(pdf.groupby(key)["estimate"].sum(), k)
+        return pd.DataFrame({group: pdf[group].iloc[0], key: total.index.astype("int64"),
+                             "estimate": total.values.astype("int64")})
+
+    partial = df.select(F.col(group).cast("bigint"), F.col(key).cast("bigint")).mapInPandas(summarise, schema)
+    return partial.groupBy(group).applyInPandas(merge, schema)

@@ -225,6 +225,85 @@ def late_behavior_rows(spark: SparkSession, data_dir: str, size: int = HOUR, sli
                        missed.alias("windows_missed"), (missed == total).alias("fully_lost"))
 
 
+APPROX_COUNTERS = 1000
+
+
+def approx_hot_items(spark: SparkSession, data_dir: str, counters: int = APPROX_COUNTERS) -> DataFrame:
+    """Approximate top five items per sliding hour with bounded memory.
+
+    Each 5-minute pane is summarised by a mergeable Misra-Gries summary of
+    ``counters`` counters, built per task and merged per pane, so no exact
+    per-item state is kept.  A window's estimate is the sum of its twelve
+    pane estimates: it never exceeds the exact count and is at most
+    ``N / (counters + 1)`` below it, ``N`` being the window's views (0.1 %
+    for the default).
+    """
+    from marketlens.operators.sketches import heavy_hitters
+    views = page_views(spark, data_dir).withColumn("pane", floor_div(F.col("ts"), FIVE_MINUTES))
+    panes = heavy_hitters(views, "pane", "item_id", counters)
+    per_window = (panes.select("item_id", "estimate",
+                               F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + HOUR // FIVE_MINUTES))
+                               .alias("k"))
+                  .groupBy("item_id", (F.col("k") * FIVE_MINUTES).alias("window_end"))
+                  .agg(F.sum("estimate").alias("cnt_estimate")))
+    ranked = top_n(per_window, ["window_end"], [F.desc("cnt_estimate"), F.asc("item_id")], 5)
+    return ranked.select(F.timestamp_seconds("window_end").alias("window_end"), "rank", "item_id",
+                         F.col("cnt_estimate").cast("bigint").alias("cnt_estimate"))
+
+
+def _seq_batches(df: DataFrame, batches: int) -> list[tuple[int, int]]:
+    lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return []
+    step = -(-(hi - lo + 1) // batches)
+    return [(lo + i * step, lo + (i + 1) * step) for i in range(batches)]
+
+
+def item_view_counts_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Sliding item view counts kept current in a table, batch by batch in arrival order.
+
+    The landed records are replayed in ``batches`` arrival-order slices; each
+    slice's per-window counts are merged (upserted) into a persistent table
+    under the shared checkpoint folder, late records updating windows that
+    were already written.  Committing a slice twice changes nothing.
+    """
+    from marketlens.session import scratch_path
+    from marketlens.sources.sinks import VersionedTable
+    from marketlens.streaming.jobs import COUNTS_SCHEMA, merge_counts, view_increments
+    raw = behavior_records(spark, data_dir)
+    table = VersionedTable(spark, scratch_path(spark, "item-view-counts"), COUNTS_SCHEMA)
+    for batch_id, (lo, hi) in enumerate(_seq_batches(raw, batches)):
+        batch = raw.where((F.col("seq") >= lo) & (F.col("seq") < hi))
+        table.commit(merge_counts(table.read(), view_increments(batch)), batch_id)
+    return table.read().select("item_id", F.timestamp_seconds("window_end").alias("window_end"), "cnt")
+
+
+def hot_items_changelog(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Hot-items ranking changes as add and retract rows, batch by batch in arrival order.
+
+    Replays the landed records in ``batches`` arrival-order slices; after each
+    slice only the windows it touched are re-ranked and compared with the
+    ranking shown so far.  Rows come in emission order (slice, then retracts
+    before adds); applying them to an empty table yields the hot-items ranking.
+    """
+    from marketlens.session import scratch_path
+    from marketlens.sources.sinks import VersionedTable, write_batch
+    from marketlens.streaming.jobs import COUNTS_SCHEMA, RANKING_SCHEMA, changelog_step, view_increments
+    raw = behavior_records(spark, data_dir)
+    root = scratch_path(spark, "hot-items-changelog")
+    counts = VersionedTable(spark, root + "/counts", COUNTS_SCHEMA)
+    ranking = VersionedTable(spark, root + "/ranking", RANKING_SCHEMA)
+    sink = root + "/changes"
+    for batch_id, (lo, hi) in enumerate(_seq_batches(raw, batches)):
+        batch = raw.where((F.col("seq") >= lo) & (F.col("seq") < hi))
+        new_counts, new_ranking, changes = changelog_step(counts.read(), ranking.read(), view_increments(batch))
+        write_batch(changes, sink, batch_id)
+        counts.commit(new_counts, batch_id)
+        ranking.commit(new_ranking, batch_id)
+    out = spark.read.parquet(sink).orderBy("batch_id", "is_add", "window_end", "row_num")
+    return out.select(F.timestamp_seconds("window_end").alias("window_end"), "row_num", "item_id", "cnt", "is_add")
+
+
 def ingest_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean typed behaviour events: one row per valid record."""
     valid, _ = split_behaviors(behavior_records(spark, data_dir))

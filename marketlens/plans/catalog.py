@@ -17,6 +17,9 @@ JOBS = {
     "shopper_sessions": behavior.shopper_sessions,
     "late_behavior_rows": behavior.late_behavior_rows,
     "ingest_behaviors": behavior.ingest_behaviors,
+    "approx_hot_items": behavior.approx_hot_items,
+    "item_view_counts_merge": behavior.item_view_counts_merge,
+    "hot_items_changelog": behavior.hot_items_changelog,
     "ingest_access_log": pages.ingest_access_log,
     "hot_pages": pages.hot_pages,
     "hot_pages_report": pages.hot_pages_report,
