@@ -65,6 +65,9 @@ def sliding_aggregate(df: DataFrame, keys: list[str], time_col, size: int, slide
     first_k = _ceil_div((pane + 1) * pane_width, slide)
     last_k = floor_div(pane * pane_width + size, slide)
     overlap = -(-size // slide)
+    # When size < slide, windows leave gaps and a pane in a gap joins none
+    # (sequence() would count downwards for such an empty range).
+    panes = panes.where(first_k <= last_k)
 
     if overlap <= copy_limit:
         out = (panes
@@ -99,8 +102,10 @@ def window_copies(df: DataFrame, time_col, size: int, slide: int) -> DataFrame:
     t = col_(time_col)
     first_k = _ceil_div(t + 1, slide)
     last_k = floor_div(t + size, slide)
-    return (df.where(t.isNotNull())
-            .withColumn("window_end", F.explode(F.sequence(first_k, last_k)) * F.lit(slide)))
+    return (df.where(t.isNotNull() & (first_k <= last_k))
+            .withColumn("_k", F.explode(F.sequence(first_k, last_k)))
+            .withColumn("window_end", F.col("_k") * F.lit(slide))
+            .drop("_k"))
 
 
 def windows_missed(event_time, watermark, size: int, slide: int) -> Column:
@@ -114,7 +119,8 @@ def windows_missed(event_time, watermark, size: int, slide: int) -> Column:
     first_k = _ceil_div(t + 1, slide)
     last_k = floor_div(t + size, slide)
     closed_upto = F.least(last_k, floor_div(wm, slide))
-    return F.greatest(closed_upto - first_k + 1, F.lit(0)).cast("int")
+    return F.when(wm.isNotNull() & t.isNotNull(),
+                  F.greatest(closed_upto - first_k + 1, F.lit(0)).cast("int"))
 
 
 def windows_per_event(size: int, slide: int) -> int:
