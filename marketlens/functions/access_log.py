@@ -38,17 +38,17 @@ def parse_access_log(df: DataFrame, line: str = "line") -> DataFrame:
     """
     parts = F.split(F.col(line), " ", -1)
     n = F.size(parts)
-    epoch = log_epoch_seconds(parts.getItem(3), parts.getItem(4))
+    epoch = log_epoch_seconds(F.get(parts, 3), F.get(parts, 4))
     reason = (F.when(F.col(line).isNull(), F.lit("null_line"))
               .when(n < 7, F.lit("too_few_fields"))
-              .when(~parts.getItem(4).rlike(_ZONE_RE), F.lit("bad_zone"))
+              .when(~F.get(parts, 4).rlike(_ZONE_RE), F.lit("bad_zone"))
               .when(epoch.isNull(), F.lit("bad_datetime")))
     return (df
             .withColumn("_parts", parts)
             .withColumn("reason", reason)
-            .withColumn("ip", F.when(F.col("reason").isNull(), F.col("_parts").getItem(0)))
-            .withColumn("user_id", F.when(F.col("reason").isNull(), F.col("_parts").getItem(1)))
+            .withColumn("ip", F.when(F.col("reason").isNull(), F.get(F.col("_parts"), 0)))
+            .withColumn("user_id", F.when(F.col("reason").isNull(), F.get(F.col("_parts"), 1)))
             .withColumn("event_ts", F.when(F.col("reason").isNull(), epoch))
-            .withColumn("method", F.when(F.col("reason").isNull(), F.col("_parts").getItem(5)))
-            .withColumn("url", F.when(F.col("reason").isNull(), F.col("_parts").getItem(6)))
+            .withColumn("method", F.when(F.col("reason").isNull(), F.get(F.col("_parts"), 5)))
+            .withColumn("url", F.when(F.col("reason").isNull(), F.get(F.col("_parts"), 6)))
             .drop("_parts"))
