@@ -41,7 +41,7 @@ def _ceil_div(c: Column, n: int) -> Column:
 
 def sliding_aggregate(df: DataFrame, keys: list[str], time_col, size: int, slide: int,
                       sums: dict[str, Column] | None = None, count_name: str = "cnt",
-                      copy_limit: int = DEFAULT_COPY_LIMIT) -> DataFrame:
+                      copy_limit: int = DEFAULT_COPY_LIMIT, expand_chunk: int = 4096) -> DataFrame:
     """Row count (and additive sums) per key and sliding window.
 
     Returns ``keys + [window_end, count_name, *sums]`` with ``window_end`` an
@@ -87,12 +87,26 @@ def sliding_aggregate(df: DataFrame, keys: list[str], time_col, size: int, slide
             *keys, "_k",
             F.lead("_k").over(by_key).alias("_next"),
             *[F.sum(m).over(running).alias(m) for m in measures])
-        out = (levels.where(F.col(count_name) > 0)
-               .select(*keys, F.explode(F.sequence(F.col("_k"), F.col("_next") - 1)).alias("_k"),
-                       *measures))
+        # Cut each constant stretch into chunks of at most `expand_chunk`
+        # windows and spread the chunks over many tasks before expanding them,
+        # so the output (which can be far larger than the input) is produced
+        # in parallel and no task returns one huge block of rows.
+        chunks = (levels.where(F.col(count_name) > 0)
+                  .select(*keys, *measures, F.col("_next"),
+                          F.explode(F.sequence(F.col("_k"), F.col("_next") - 1, F.lit(expand_chunk)))
+                          .alias("_c"))
+                  .repartition(_expand_partitions(df), *keys, "_c"))
+        out = chunks.select(
+            *keys, F.explode(F.sequence(F.col("_c"), F.least(F.col("_c") + expand_chunk, F.col("_next")) - 1))
+            .alias("_k"), *measures)
     return out.select(*keys, (F.col("_k") * F.lit(slide)).alias("window_end"), *measures)
 
 
+def _expand_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def window_copies(df: DataFrame, time_col, size: int, slide: int) -> DataFrame:
     """Each row once per window containing it, with ``window_end`` added.
 
