@@ -54,12 +54,17 @@ def bursts(spark: SparkSession, data_dir: str, within: int = WITHIN, more_than:
     seg = scan_before(starts, ["user_id"], [F.col("ts"), F.col("seq")], time_bucket("ts", bucket_seconds),
                       [Scan("_prior", F.col("_start"), "max")])
     seg = seg.withColumn("segment", F.coalesce("_start", "_prior"))
-    grouped = (seg.groupBy("user_id", "segment")
-               .agg(F.array_sort(F.collect_list(F.struct("ts", "seq"))).alias("_events"),
-                    F.max_by(F.struct("next_is_fail", "next_ts"), F.struct("ts", "seq")).alias("_after")))
+    # Compact each segment to one row per second first (partial aggregation),
+    # then gather the per-second counts: the array grows with the segment's
+    # duration, not with the number of failures in it.
+    per_second = (seg.groupBy("user_id", "segment", "ts")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.max_by(F.struct("next_is_fail", "next_ts"), F.col("seq")).alias("_after")))
+    grouped = (per_second.groupBy("user_id", "segment")
+               .agg(F.array_sort(F.collect_list(F.struct("ts", "n"))).alias("_seconds"),
+                    F.max_by("_after", F.col("ts")).alias("_after")))
     episodes = grouped.select(
-        "user_id", "_after",
-        F.explode(burst_episodes(F.transform("_events", lambda x: x["ts"]), within, more_than)).alias("e"))
+        "user_id", "_after", F.explode(burst_episodes(F.col("_seconds"), within, more_than)).alias("e"))
     cancelled = (F.col("e.is_last") & (F.col("_after.next_is_fail") == F.lit(False))
                  & (F.col("_after.next_ts") <= F.col("e.first_time") + within))
     return (episodes.where((F.col("e.fail_count") > more_than) & ~F.coalesce(cancelled, F.lit(False)))
@@ -75,7 +80,7 @@ def login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     episode cancels it; the first event beyond ``t0 + 2`` (or the end of the
     input) closes it.  Segments of back-to-back failures are found with
     bucketed scans, and each segment's episodes are built by one JVM
-    ``aggregate`` over its sorted times.
+    ``aggregate`` over its sorted per-second failure counts.
     """
     b = bursts(spark, data_dir)
     return b.select("user_id", "first_time", "last_time", "fail_count",

@@ -200,3 +200,10 @@ def test_late_page_requests_count_missed_windows(spark):
     got = rows(pages.late_page_requests(spark, d), "seq", "windows_missed", "fully_lost")
     # t=900: window ends 905..1500, those <= 940 are 905..940 -> 8 missed; t=300 misses all 120
     assert got == [(1, 8, False), (2, 120, True)]
+
+
+def test_many_failures_in_one_second_form_one_episode(spark):
+    ev = attempts(*[("fail", T0)] * 5, ("fail", T0 + 2), ("success", T0 + 3), ("fail", T0 + 4))
+    d = tables(login_events=ev)
+    got = rows(logins.login_fail_bursts(spark, d), "first_time", "last_time", "fail_count")
+    assert got == [(T0, T0 + 2, 6)]
