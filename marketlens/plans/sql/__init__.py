@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each job returns.
 
 Each ``NAME.sql`` file computes the result of the job ``NAME`` over views
 named after the landed tables.  They are written independently of the Spark

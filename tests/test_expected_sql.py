@@ -1,4 +1,4 @@
-"""Every job with a reference SQL file returns exactly the rows of that SQL."""
+"""Every job with an expected-result SQL file returns exactly the rows of that SQL."""
 
 import pytest
 
@@ -12,7 +12,7 @@ NAMES = [n for n in sql.available() if n in JOBS]
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     d = data_dir(folder)
     df = JOBS[name](spark, d)
     assert_same_rows(df, duck(d), sql.load(name))
