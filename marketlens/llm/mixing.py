@@ -79,7 +79,7 @@ def schedule(plan: DataFrame) -> DataFrame:
 
 def placed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` (``source_no, size, shuffle``) with ``start``: the words before it on its source's shuffled line."""
-    binned = docs.withColumn("bin", F.shiftright("shuffle", 48))
+    binned = docs.withColumn("bin", F.shiftright("shuffle", 52))
     before = Window.partitionBy("source_no", "bin").orderBy("shuffle").rowsBetween(Window.unboundedPreceding, -1)
     return (binned.withColumn("within", F.coalesce(F.sum("size").over(before), F.lit(0)))
             .join(starts(binned, ["source_no"], "bin", F.sum("size"), "first"), ["source_no", "bin"])
