@@ -13,7 +13,7 @@ empty table gives an empty mix; other columns of the input are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.corpus import WORD, numbered, saved, starts, table
@@ -87,20 +87,21 @@ def placed_documents(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS,
-        block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+        block_words: int = BLOCK_WORDS, row: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The documents with their source's target, and the mix as spans of them.
 
-    ``docs`` has ``doc_id, source, text``.  The first result has a row per
+    ``docs`` has ``doc_id, source, text``, and ``row`` is a distinct integer for
+    each document, made here if not given.  The first result has a row per
     document: ``row, doc_id, source, size, source_size, target``; the second
     ``slot, row, first_word, words``: read by slot, and within it by
     ``start``, it is the mix.
     """
     counted = saved(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                                F.xxhash64("doc_id", "text").alias("shuffle")))
+                                F.xxhash64("doc_id", "text").alias("shuffle"),
+                                (F.monotonically_increasing_id() if row is None else row).alias("row")))
     targets = saved(source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats))
     plan = block_plan(targets, block_words)
-    rows = counted.withColumn("row", F.monotonically_increasing_id())
-    named = rows.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    named = counted.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     lines = placed_documents(named.where("size > 0 and target > 0").select("row", "source_no", "size", "shuffle"))
     end = F.col("start") + F.col("size")
     pieces = (lines.join(plan.select("source_no", "block"), "source_no")
@@ -118,3 +119,16 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = spans.groupBy("row").agg(F.sum("words").alias("taken"))
     return docs.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """``docs``, each row as often as the mix takes it: the words taken over its size, rounded.
+
+    Only where the mix begins or ends a pass over a source does it take part of a document.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+    sizes, spans = mix(rows, row=F.col("_row"))
+    copies = (spans.groupBy("row").agg(F.sum("words").alias("taken")).join(sizes, "row")
+              .select(F.col("row").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")))
+    return (rows.join(copies.where("_copies > 0"), "_row")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

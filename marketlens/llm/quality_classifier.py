@@ -17,7 +17,7 @@ labels of fewer than two classes all scores are that class, or 0.5 without any.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -157,8 +157,8 @@ def trained(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) ->
     return bytes(rows[0]["model"]) if rows else b""
 
 
-def scored(docs: DataFrame, model: bytes) -> DataFrame:
-    """``docs`` (with ``text``) and its ``score`` from 0 to 1; a column of that name is replaced."""
+def scorer(model: bytes) -> Callable[[Column], Column]:
+    """A function from a column of texts to one of scores, from 0 to 1."""
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights = dict(np.load(io.BytesIO(model))) if model else None
@@ -173,7 +173,7 @@ def scored(docs: DataFrame, model: bytes) -> DataFrame:
                     parts.append(np.full(len(some), 0.5))
             yield pd.Series(np.concatenate(parts).astype(float))
 
-    return docs.withColumn("score", score("text"))
+    return score
 
 
 def held_out(doc_id: Column) -> Column:
@@ -185,5 +185,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, by a model that has seen no held-out label."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    return scored(docs, trained(docs, labels)).select(
+    return docs.withColumn("score", scorer(trained(docs, labels))(F.col("text"))).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))

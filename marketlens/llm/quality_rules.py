@@ -87,18 +87,18 @@ def compiled(counts: dict[str, Column], thresholds: dict) -> Column:
     return held
 
 
-def judged(docs: DataFrame, thresholds: dict = THRESHOLDS) -> DataFrame:
-    """``docs`` (with ``text``) and the struct ``rules``: all counts, ``base_failed`` and ``kept``.
+def judged(docs: DataFrame, thresholds: dict = THRESHOLDS, name: str = "rules") -> DataFrame:
+    """``docs`` (with ``text``) and the struct ``name``: all counts, ``base_failed`` and ``kept``.
 
-    A column that is already named ``rules`` is replaced.
+    A column that already has this name is replaced.
     """
-    counts = docs.withColumn("rules", measures(F.col("text")))
+    counts = docs.withColumn(name, measures(F.col("text")))
     paths = ("of_words.n_words", "of_words.n_stop_words", "of_words.n_repeat_words", "of_lines.n_lines",
              "of_lines.n_dup_lines", "word_chars", "n_symbols")
-    by_name = {path.rpartition(".")[2]: F.col(f"rules.{path}") for path in paths}
+    by_name = {path.rpartition(".")[2]: F.col(f"{name}.{path}") for path in paths}
     failed = (by_name["n_words"] < LEAST_WORDS) | (100 * by_name["n_repeat_words"] > MOST_REPEATED_PERCENT * by_name["n_words"])
-    return counts.withColumn("rules", F.struct(
-        *(column.alias(name) for name, column in by_name.items()),
+    return counts.withColumn(name, F.struct(
+        *(column.alias(count) for count, column in by_name.items()),
         failed.alias("base_failed"), (~failed & compiled(by_name, thresholds)).alias("kept")))
 
 
