@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.corpus import numbered, saved, table
 from marketlens.llm.token_counts import merge_table, small_batches, vocabulary_text
+from marketlens.session import scratch_path
 
 CAPACITY = 1024
 END_TOKEN = 0
@@ -153,7 +154,9 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) ->
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` (saved, with ``length`` from 1 to ``capacity``) with their ``sequence_id`` and ``offset``.
+    """``pieces`` with their ``sequence_id`` and ``offset``.
+
+    ``pieces`` is saved and has a distinct integer ``piece`` and a ``length`` from 1 to ``capacity``.
 
     Pieces lie in their sequence without gaps from 0; what is left of ``capacity`` is padding.
     """
@@ -171,14 +174,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return pd.DataFrame({"sequence_id": rows["sequence"][at] + number.to_numpy() - rows["first"][at], "place": rows["place"][at]})
 
     before = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    return (numbered(pieces.drop("sequence_id", "offset").withColumn("_grains", grains), ["_grains"], "_number")
+    return (numbered(pieces.drop("sequence_id", "offset").withColumn("_grains", grains), ["_grains"], "_number", "piece", 33)
             .withColumn("_to", assigned("_grains", "_number"))
             .withColumns({"sequence_id": F.col("_to.sequence_id"), "_place": F.col("_to.place")})
             .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
             .drop("_grains", "_number", "_to", "_place"))
 
 
+def packed(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
+    """The packed sequences of ``docs`` (``doc_id, text``), a row per piece, with its token ids.
+
+    The ids are written once to the shared checkpoint folder and moved once, to
+    their place; planning moves numbers only.
+    """
+    path = scratch_path(docs.sparkSession, "token-pieces")
+    (token_pieces(docs, vocabulary, capacity).withColumn("piece", F.monotonically_increasing_id())
+     .write.option("compression", "zstd").parquet(path))
+    pieces = docs.sparkSession.read.parquet(path)
+    return pieces.join(pack(pieces.select("piece", "length"), capacity).drop("length"), "piece").select(
+        "sequence_id", "offset", "doc_id", "start", "length", "ids")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence, offset and token checksum of every piece of every document."""
     pieces = token_pieces(table(spark, data_dir, "documents"), vocabulary_text())
-    return pack(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
+    return pack(saved(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                                    F.monotonically_increasing_id().alias("piece"))))

@@ -27,6 +27,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,10 @@ from marketlens.llm.corpus import table
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 MAX_WORDS = 500_000
-BATCH_CHARS = 16 << 20
+BATCH_BYTES = 8 << 20
 NO_RANK = np.iinfo(np.int32).max
+# A space before more white space or the end of the text does not begin a word.
+LOOSE_SPACE = r" [\s\x0b\x1c-\x1f\x{85}\p{Z}]| \z"
 WORD_START = re.compile(r"(?= \S)")
 # How byte-level vocabularies split texts.  From U+0530 on, this library and the
 # tokenizer's differ on some new letters, so texts with such characters go to the latter.
@@ -73,8 +76,11 @@ class MergeTable:
         self.bytes = np.zeros(256, np.int32)
         for char, byte in printable_bytes().items():
             self.bytes[byte] = ids[char]
+        every = np.repeat(self.bytes, 256), np.tile(self.bytes, 256)
+        self.byte_ranks = self.pair_ranks(np.stack(every, axis=1).ravel(), np.repeat(np.arange(1 << 16), 2), np.arange(0, 1 << 17, 2))
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.special_parts = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self.loose = "|".join([LOOSE_SPACE, *(re.escape(t) for t in self.special)])
         self.pre_tokenize = Tokenizer.from_str(vocabulary).pre_tokenizer.pre_tokenize_str
         self.forget()
 
@@ -92,10 +98,11 @@ class MergeTable:
         is_pair = (self.keys[place] == key) & (owner[at] == owner[after]) & (at != after)
         return np.where(is_pair, self.ranks[place], NO_RANK)
 
-    def merge(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The surviving symbols of consecutive sequences of these lengths, and how many each has."""
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        rank = self.pair_ranks(ids, owner, np.arange(len(ids)))
+    def merge(self, raw: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The surviving symbols of consecutive byte sequences of these lengths, and how many each has."""
+        ids, owner = self.bytes[raw], np.repeat(np.arange(len(lengths)), lengths)
+        rank = self.byte_ranks[(raw.astype(np.int32) << 8) + np.r_[raw[1:], raw[:1]]]
+        rank[np.cumsum(lengths) - 1] = NO_RANK
         done = [(ids[:0], owner[:0])]
         while len(ids):
             first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
@@ -134,33 +141,54 @@ class MergeTable:
         raw = np.frombuffer("".join(words).encode(), np.uint8)
         char_starts = np.r_[np.flatnonzero((raw & 0xC0) != 0x80), len(raw)]
         token_ends = np.cumsum(token_chars)
-        symbols, counts = self.merge(self.bytes[raw], np.diff(char_starts[token_ends], prepend=0))
+        symbols, counts = self.merge(raw, np.diff(char_starts[token_ends], prepend=0))
         word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
         upto = np.r_[0, np.cumsum(counts)][np.searchsorted(token_ends, word_ends, side="right")]
         self.slots.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
         self.ends = np.r_[self.ends, self.ends[-1] + upto]
         self.symbols = np.r_[self.symbols, symbols]
 
+    def slots_of(self, words: list[str]) -> np.ndarray:
+        """Where the symbols of distinct words are stored."""
+        new = [w for w in words if w not in self.slots]
+        if len(self.slots) + len(new) > MAX_WORDS:
+            self.forget()
+            new = [w for w in words if w not in self.slots]
+        if new:
+            self.add(new)
+        return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+
     def words(self, text: str) -> list[str]:
         """``text`` in pieces that do not influence each other's tokens."""
-        if not any(s in text for s in self.special):
-            return WORD_START.split(text)
         parts = self.special_parts.split(text)
         return [w for part in parts for w in ([part] if part in self.special else WORD_START.split(part))]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All symbols of the texts behind each other, and how many each text has."""
-        pieces = [self.words(t) for t in texts]
-        new = list(set().union(*pieces).difference(self.slots))
-        if len(self.slots) + len(new) > MAX_WORDS:
-            self.forget()
-            new = list(set().union(*pieces).difference(self.slots))
-        self.add(new)
-        counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        slots = np.fromiter(map(self.slots.__getitem__, chain(*pieces)), np.int64, counts.sum())
-        sizes = self.ends[slots + 1] - self.ends[slots]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All symbols of the texts (without nulls) behind each other, and how many each text has."""
+        # Where each space begins a word, Arrow splits the texts; the others are split one by one.
+        loose = pc.match_substring_regex(texts, self.loose)
+        lists = pc.split_pattern(pc.if_else(loose, "", texts), " ")
+        counts = np.diff(lists.offsets.to_numpy())
+        coded = lists.flatten().dictionary_encode()
+        is_first = np.zeros(len(coded), bool)
+        is_first[np.cumsum(counts) - counts] = True
+        codes, values = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        leading, place = np.unique(codes[is_first], return_inverse=True)
+        odd = [self.words(t) for t in texts.filter(loose).to_pylist()]
+        words = [" " + v for v in values] + [values[i] for i in leading] + list(chain(*odd))
+        slots = self.slots_of(words)
+        number = codes.astype(np.int64)
+        number[is_first] = len(values) + place
+        if odd:
+            # An odd text stands there as one empty word, which its own words replace.
+            sizes = np.fromiter(map(len, odd), np.int64, len(odd))
+            at = np.flatnonzero(loose.to_numpy(zero_copy_only=False))
+            number = np.insert(number, np.repeat(np.cumsum(counts)[at], sizes), len(values) + len(leading) + np.arange(sizes.sum()))
+            counts[at] += sizes
+        used = slots[number]
+        sizes = self.ends[used + 1] - self.ends[used]
         before = np.cumsum(sizes) - sizes
-        symbols = self.symbols[np.arange(sizes.sum()) + np.repeat(self.ends[slots] - before, sizes)]
+        symbols = self.symbols[np.arange(sizes.sum()) + np.repeat(self.ends[used] - before, sizes)]
         return symbols, np.diff(np.r_[0, np.cumsum(sizes)][np.cumsum(counts)], prepend=0)
 
 
@@ -175,16 +203,16 @@ def vocabulary_text(folder: str | None = None, name: str = VOCABULARY) -> str:
         return f.read()
 
 
-def small_batches(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of ``batch`` of about ``BATCH_CHARS`` characters, one text at least, with their texts."""
-    texts = [t or "" for t in batch.column(text).to_pylist()]
-    start = size = 0
-    for i, t in enumerate(texts):
-        if size and size + len(t) > BATCH_CHARS:
-            yield batch.slice(start, i - start), texts[start:i]
-            start, size = i, 0
-        size += len(t)
-    yield batch.slice(start), texts[start:]
+def small_batches(batch: pa.RecordBatch, most_bytes: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of ``batch`` of at most ``most_bytes``, or one row, with their texts (null: empty)."""
+    texts = pc.fill_null(batch.column("text"), "")
+    upto = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(texts):
+        read = upto[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(upto, read + most_bytes, side="right")))
+        yield batch.slice(start, end - start), texts.slice(start, end - start)
+        start = end
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -197,7 +225,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
             for part, texts in small_batches(batch):
                 _, counts = tokens.encode(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(counts, pa.int64())],
+                    [part.column("doc_id"), pc.binary_length(texts).cast(pa.int64()), pa.array(counts, pa.int64())],
                     names=["doc_id", "n_bytes", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(counted, "doc_id long, n_bytes long, n_tokens long")
