@@ -66,8 +66,11 @@ def sliding_aggregate(df: DataFrame, keys: list[str], time_col, size: int, slide
     last_k = floor_div(pane * pane_width + size, slide)
     overlap = -(-size // slide)
     # When size < slide, windows leave gaps and a pane in a gap joins none
-    # (sequence() would count downwards for such an empty range).
-    panes = panes.where(first_k <= last_k)
+    # (sequence() would count downwards for such an empty range).  Otherwise
+    # there is no gap, and a filter would only be pushed below the aggregation
+    # and work the event time out again for each row.
+    if size < slide:
+        panes = panes.where(first_k <= last_k)
 
     if overlap <= copy_limit:
         out = (panes
@@ -118,7 +121,8 @@ def sliding_levels(df: DataFrame, keys: list[str], time_col, size: int, slide: i
     pane = F.col("_pane")
     first_k = _ceil_div((pane + 1) * pane_width, slide)
     last_k = floor_div(pane * pane_width + size, slide)
-    panes = panes.where(first_k <= last_k)
+    if size < slide:
+        panes = panes.where(first_k <= last_k)
     opens = panes.select(*keys, first_k.alias("_k"), count_name)
     closes = panes.select(*keys, (last_k + 1).alias("_k"), (-F.col(count_name)).alias(count_name))
     changes = opens.unionByName(closes).groupBy(*keys, "_k").agg(F.sum(count_name).alias(count_name))

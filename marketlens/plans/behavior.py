@@ -22,6 +22,7 @@ from marketlens.operators.windows import sliding_aggregate, windows_missed, wind
 from marketlens.sources.tables import read_table
 
 HOUR = 3600
+DAY = 86_400
 FIVE_MINUTES = 300
 BEHAVIORS = ("pv", "cart", "fav", "buy")
 
@@ -179,9 +180,9 @@ def behavior_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 SESSION_GAP = 1800
 
 
-def shopper_sessions(spark: SparkSession, data_dir: str, gap: int = SESSION_GAP,
+def session_records(spark: SparkSession, data_dir: str, gap: int = SESSION_GAP,
                      bucket_seconds: int = 6 * HOUR) -> DataFrame:
-    """Sessions per shopper, split by ``gap`` seconds of inactivity.
+    """Records with the ``session_start`` of their shopper's session.
 
     A session starts at a shopper's first record and at every record whose
     time is ``gap`` or more after the previous one.  The previous record comes
@@ -198,7 +199,12 @@ def shopper_sessions(spark: SparkSession, data_dir: str, gap: int = SESSION_GAP,
     with_start = scan_before(starts, ["user_id"], [F.col("ts"), F.col("seq")],
                              time_bucket("ts", bucket_seconds),
                              [Scan("_prior_start", F.col("_start"), "max")])
-    sess = with_start.withColumn("session_start", F.coalesce(F.col("_start"), F.col("_prior_start")))
+    return with_start.withColumn("session_start", F.coalesce(F.col("_start"), F.col("_prior_start")))
+
+
+def shopper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per shopper, split by half an hour of inactivity."""
+    sess = session_records(spark, data_dir)
     return (sess.groupBy("user_id", "session_start")
             .agg(F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("records"),
@@ -225,30 +231,27 @@ def late_behavior_rows(spark: SparkSession, data_dir: str, size: int = HOUR, sli
                        missed.alias("windows_missed"), (missed == total).alias("fully_lost"))
 
 
-APPROX_COUNTERS = 1000
+# Items a sketch tracks; its counts are then within 0.022 % of a window's views.
+TRACKED_ITEMS = 10_000
 
 
-def approx_hot_items(spark: SparkSession, data_dir: str, counters: int = APPROX_COUNTERS) -> DataFrame:
+def approx_hot_items(spark: SparkSession, data_dir: str, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Approximate top five items per sliding hour with bounded memory.
 
-    Each 5-minute pane is summarised by a mergeable Misra-Gries summary of
-    ``counters`` counters, built per task and merged per pane, so no exact
-    per-item state is kept.  A window's estimate is the sum of its twelve
-    pane estimates: it never exceeds the exact count and is at most
-    ``N / (counters + 1)`` below it, ``N`` being the window's views (0.1 %
-    for the default).
+    Each 5-minute pane is summarised by Spark's frequent-items sketch, and a
+    window combines the sketches of its twelve panes, so no exact per-item
+    state is kept.  A count is off by at most 3.5 parts in the sketch's table
+    size (16,384 for the default) of the window's views.
     """
-    from marketlens.operators.sketches import heavy_hitters
     views = page_views(spark, data_dir).withColumn("pane", floor_div(F.col("ts"), FIVE_MINUTES))
-    panes = heavy_hitters(views, "pane", "item_id", counters)
-    per_window = (panes.select("item_id", "estimate",
-                               F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + HOUR // FIVE_MINUTES))
-                               .alias("k"))
-                  .groupBy("item_id", (F.col("k") * FIVE_MINUTES).alias("window_end"))
-                  .agg(F.sum("estimate").alias("cnt_estimate")))
-    ranked = top_n(per_window, ["window_end"], [F.desc("cnt_estimate"), F.asc("item_id")], 5)
-    return ranked.select(F.timestamp_seconds("window_end").alias("window_end"), "rank", "item_id",
-                         F.col("cnt_estimate").cast("bigint").alias("cnt_estimate"))
+    panes = views.groupBy("pane").agg(F.expr(f"approx_top_k_accumulate(item_id, {tracked})").alias("sketch"))
+    windows = (panes.select("sketch", F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + HOUR // FIVE_MINUTES)).alias("k"))
+               .groupBy("k").agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")))
+    best = F.transform(F.expr("approx_top_k_estimate(sketch, 5)"),
+                       lambda x: F.struct((-x["count"]).alias("less"), x["item"].alias("item_id")))
+    return (windows.select("k", F.posexplode(F.sort_array(best)).alias("place", "x"))
+            .select(F.timestamp_seconds(F.col("k") * FIVE_MINUTES).alias("window_end"), (F.col("place") + 1).alias("rank"),
+                    "x.item_id", (-F.col("x.less")).cast("bigint").alias("cnt_estimate")))
 
 
 def _seq_batches(df: DataFrame, batches: int) -> list[tuple[int, int]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlens.plans import ads, behavior, logins, marketing, monitoring, orders, pages
+from marketlens.plans import ads, behavior, journeys, logins, marketing, monitoring, orders, pages, risk
 
 JOBS = {
     "hot_items": behavior.hot_items,
@@ -66,4 +66,9 @@ JOBS = {
     "ingest_receipts": orders.ingest_receipts,
     "ingest_orders": orders.ingest_orders,
     "event_time_disorder_stats": monitoring.event_time_disorder_stats,
+    "session_conversion_by_channel": journeys.session_conversion_by_channel,
+    "abandoned_carts": journeys.abandoned_carts,
+    "page_transitions": journeys.page_transitions,
+    "shopper_retention_daily": journeys.shopper_retention_daily,
+    "account_risk_review": risk.account_risk_review,
 }

@@ -27,14 +27,19 @@ def event_time_disorder_stats(spark: SparkSession, data_dir: str, rows_per_bucke
     for name, per_second in LOGS:
         t = read_table(spark, data_dir, name).where(F.col("ts").isNotNull())
         secs = floor_div(F.col("ts"), per_second) if per_second != 1 else F.col("ts")
-        parts.append(t.select(F.lit(name).alias("table_name"), "seq", secs.alias("t")).dropDuplicates(["seq"]))
+        parts.append(t.select(F.lit(name).alias("table_name"), "seq", secs.alias("t")))
+    # Only shopper behaviour is delivered more than once.
+    parts[0] = parts[0].dropDuplicates(["seq"])
     records = reduce(DataFrame.unionByName, parts)
     scanned = scan_before(records, ["table_name"], [F.col("seq")], seq_bucket("seq", rows_per_bucket),
                           [Scan("_max_before", F.col("t"), "max")])
     lag = F.col("_max_before") - F.col("t")
     late = F.coalesce(lag > 0, F.lit(False))
-    return (scanned.groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"),
-                 F.coalesce(F.max(F.when(late, lag)), F.lit(0)).cast("bigint").alias("max_lag_seconds"),
-                 F.count_if(late & (lag > 60)).alias("late_over_60s"),
-                 F.count_if(late & (lag > 3600)).alias("late_over_3600s")))
+    names = spark.createDataFrame([(name,) for name, _ in LOGS], "table_name string")
+    stats = (scanned.groupBy("table_name")
+             .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"),
+                  F.coalesce(F.max(F.when(late, lag)), F.lit(0)).cast("bigint").alias("max_lag_seconds"),
+                  F.count_if(late & (lag > 60)).alias("late_over_60s"),
+                  F.count_if(late & (lag > 3600)).alias("late_over_3600s")))
+    # A log without records has a row of zeros.
+    return names.join(stats, "table_name", "left").fillna(0)

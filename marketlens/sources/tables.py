@@ -61,6 +61,12 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("pay_channel", T.StringType()),
         T.StructField("ts", T.LongType()),
     ]),
+    "app_signins": T.StructType([
+        T.StructField("seq", T.LongType()),
+        T.StructField("device_id", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("ts", T.LongType()),
+    ]),
 }
 
 
@@ -96,10 +102,10 @@ def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFram
 
 def read_kafka_lines(spark: SparkSession, servers: str, topic: str,
                      group_id: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
-    """Consume a Kafka topic as text lines with the partition offset as ``seq``.
+    """Consume a Kafka topic as text messages: ``partition, offset, value, arrival_time``.
 
-    Needs the Spark Kafka connector on the classpath.  ``seq`` is the record
-    offset, which is the arrival order within a topic partition.
+    Needs the Spark Kafka connector on the classpath.  A record is known by
+    partition and offset together, as offsets repeat across partitions.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
@@ -109,7 +115,6 @@ def read_kafka_lines(spark: SparkSession, servers: str, topic: str,
         reader = reader.option("kafka.group.id", group_id)
     return reader.load().select(
         F.col("value").cast("string").alias("value"),
-        F.col("partition").alias("kafka_partition"),
-        F.col("offset").alias("seq"),
+        "partition", "offset",
         F.col("timestamp").alias("arrival_time"),
     )

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.access_log import parse_access_log
 from marketlens.functions.columns import business_day
 from marketlens.operators.ranking import ranking_changes, top_n
 from marketlens.operators.windows import sliding_aggregate
+from marketlens.plans.messages import decoded_behaviors
 from marketlens.sources.sinks import VersionedTable, route_batches, write_batch
-from marketlens.sources.tables import read_table_stream
+from marketlens.sources.tables import read_kafka_lines, read_table_stream
 from marketlens.streaming.processors import (ConsecutiveFailProcessor, DailyCapProcessor, LoginBurstProcessor,
                                              OrderPayProcessor)
 
@@ -39,19 +41,31 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool):
 
 # --- windowed rankings -------------------------------------------------------------------------
 
-def hot_items_window_counts(spark: SparkSession, source: str, delay: str = "1 millisecond",
+# How far behind its watermark a log's late records run; later ones miss closed windows.
+BEHAVIOR_DELAY = "2 days"
+PAGE_DELAY = "60 seconds"
+
+
+def behavior_message_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """Typed behaviour records of a Kafka topic, for :func:`start_hot_items`."""
+    return decoded_behaviors(read_kafka_lines(spark, servers, topic)).where(F.col("reason").isNull()).drop("reason")
+
+
+def hot_items_window_counts(spark: SparkSession, source: str | DataFrame, delay: str = BEHAVIOR_DELAY,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming views per item and closed 1-hour window sliding 5 minutes.
 
+    ``source`` is a folder of landed files or a stream of decoded messages.
+
     Every row advances event time (the view test is a ``count_if`` inside the
     aggregate, not a filter in front of the watermark).  Redelivered copies
     are dropped within the watermark.
     """
-    raw = read_table_stream(spark, source, "user_behavior", max_files_per_trigger)
+    raw = read_table_stream(spark, source, "user_behavior", max_files_per_trigger) if isinstance(source, str) else source
     ev = (raw.where(F.col("ts").isNotNull())
           .withColumn("event_time", F.timestamp_seconds("ts"))
           .withWatermark("event_time", delay)
-          .dropDuplicatesWithinWatermark(["seq"]))
+          .dropDuplicatesWithinWatermark(["seq"] if "seq" in raw.columns else ["partition", "offset"]))
     is_view = (F.col("behavior") == "pv") & F.col("item_id").isNotNull()
     return (ev.groupBy(F.window("event_time", "1 hour", "5 minutes"), "item_id")
             .agg(F.count_if(is_view).alias("cnt")))
@@ -63,7 +77,7 @@ def rank_closed_windows(counts: DataFrame, n: int = 5) -> DataFrame:
     return top_n(c, ["window_end"], [F.desc("cnt"), F.asc("item_id")], n)
 
 
-def start_hot_items(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "1 millisecond",
+def start_hot_items(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str, delay: str = BEHAVIOR_DELAY,
                     available_now: bool = True, max_files_per_trigger: int | None = None):
     counts = hot_items_window_counts(spark, source, delay, max_files_per_trigger)
 
@@ -73,6 +87,24 @@ def start_hot_items(spark: SparkSession, source: str, sink: str, checkpoint: str
     return _start(counts, handle, checkpoint, available_now)
 
 
+def start_hot_pages(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = PAGE_DELAY,
+                    available_now: bool = True, max_files_per_trigger: int | None = None):
+    """The three most requested URLs of each closed 10-minute window, every 5 seconds.
+    """
+    lines = read_table_stream(spark, source, "access_log", max_files_per_trigger)
+    requests = (parse_access_log(lines).where(F.col("reason").isNull())
+                .withColumn("event_time", F.timestamp_seconds("event_ts")).withWatermark("event_time", delay))
+    is_get = F.col("method") == "GET"
+    counts = requests.groupBy(F.window("event_time", "10 minutes", "5 seconds"), "url").agg(F.count_if(is_get).alias("cnt"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.where("cnt > 0").select(F.col("window.end").alias("window_end"), "url", "cnt")
+        ranked = top_n(closed, ["window_end"], [F.desc("cnt"), F.asc("url")], 3)
+        write_batch(ranked.select("window_end", "rank", "url", "cnt"), sink, batch_id)
+
+    return _start(counts, handle, checkpoint, available_now)
+
+
 # --- incremental tables ------------------------------------------------------------------------
 
 COUNTS_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("window_end", T.LongType()),

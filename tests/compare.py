@@ -11,7 +11,7 @@ import os
 import duckdb
 
 TABLES = ("user_behavior", "access_log", "ad_clicks", "marketing_events", "login_events",
-          "order_events", "receipts")
+          "order_events", "receipts", "app_signins")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

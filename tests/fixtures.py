@@ -21,6 +21,7 @@ SCHEMAS = {
     "order_events": pa.schema([("seq", pa.int64()), ("order_id", pa.int64()), ("event_type", pa.string()),
                                ("pay_id", pa.string()), ("ts", pa.int64())]),
     "receipts": pa.schema([("pay_id", pa.string()), ("pay_channel", pa.string()), ("ts", pa.int64())]),
+    "app_signins": pa.schema([("seq", pa.int64()), ("device_id", pa.string()), ("user_id", pa.int64()), ("ts", pa.int64())]),
 }
 
 

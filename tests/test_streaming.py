@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.plans import ads, behavior, logins, orders
+from marketlens.plans import ads, behavior, logins, orders, pages
 from marketlens.streaming import jobs
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
@@ -142,3 +142,25 @@ def test_hot_items_changelog_replays_to_ranking(spark):
     want = sorted((int(r.window_end.timestamp()), r.rank, r.item_id, r.cnt)
                   for r in behavior.hot_items(spark, SAMPLE).collect())
     assert final == want
+
+
+def test_hot_pages_stream_equals_batch_after_a_restart(spark):
+    root = fresh()
+    src = os.path.join(root, "in")
+    # A short stretch of the log: every request is part of 120 windows.
+    data = os.path.join(root, "data")
+    os.makedirs(data)
+    line = "10.0.0.{} - - 02/03/2026:10:{:02d}:{:02d} +0000 {} /item/{}"
+    lines = [(i, line.format(i % 5, i // 60 % 60, i % 60, "POST" if i % 7 == 0 else "GET", i * i % 11)) for i in range(900)]
+    table = pa.table({"seq": [r[0] for r in lines], "line": [r[1] for r in lines]})
+    pq.write_table(table, os.path.join(data, "access_log.parquet"))
+    os.makedirs(src)
+    sink, checkpoint = os.path.join(root, "out"), os.path.join(root, "ck")
+    pq.write_table(table.slice(0, 500), os.path.join(src, "a.parquet"))
+    jobs.start_hot_pages(spark, src, sink, checkpoint).awaitTermination()
+    pq.write_table(table.slice(500), os.path.join(src, "b.parquet"))
+    jobs.start_hot_pages(spark, src, sink, checkpoint).awaitTermination()
+    flush(src, "access_log", {"seq": 10**9, "line": "10.0.0.9 - - 02/03/2036:10:00:00 +0000 POST /end"})
+    jobs.start_hot_pages(spark, src, sink, checkpoint).awaitTermination()
+    got = spark.read.parquet(sink).select("window_end", "rank", "url", "cnt")
+    same(spark, got, pages.hot_pages(spark, data))
