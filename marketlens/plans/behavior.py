@@ -19,6 +19,7 @@ from marketlens.functions.columns import (business_day, floor_div, hour_start, i
 from marketlens.operators.ranking import ranking_report, top_n
 from marketlens.operators.scans import Scan, scan_before, seq_bucket, time_bucket
 from marketlens.operators.windows import sliding_aggregate, windows_missed, windows_per_event
+from marketlens.session import scratch_path
 from marketlens.sources.tables import read_table
 
 HOUR = 3600
@@ -262,49 +263,40 @@ def _seq_batches(df: DataFrame, batches: int) -> list[tuple[int, int]]:
     return [(lo + i * step, lo + (i + 1) * step) for i in range(batches)]
 
 
-def item_view_counts_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Sliding item view counts kept current in a table, batch by batch in arrival order.
+def arrival_slices(df: DataFrame, slices: int = 4) -> list[DataFrame]:
+    """``df`` in arrival order, in parts of about as many ``seq`` values each."""
+    return [df.where((F.col("seq") >= lo) & (F.col("seq") < hi)) for lo, hi in _seq_batches(df, slices)]
 
-    The landed records are replayed in ``batches`` arrival-order slices; each
-    slice's per-window counts are merged (upserted) into a persistent table
-    under the shared checkpoint folder, late records updating windows that
-    were already written.  Committing a slice twice changes nothing.
+
+def item_view_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding item view counts kept current in a table, slice by slice in arrival order.
+
+    Late records update windows that were already written.
     """
-    from marketlens.session import scratch_path
-    from marketlens.sources.sinks import VersionedTable
-    from marketlens.streaming.jobs import COUNTS_SCHEMA, merge_counts, view_increments
-    raw = behavior_records(spark, data_dir)
-    table = VersionedTable(spark, scratch_path(spark, "item-view-counts"), COUNTS_SCHEMA)
-    for batch_id, (lo, hi) in enumerate(_seq_batches(raw, batches)):
-        batch = raw.where((F.col("seq") >= lo) & (F.col("seq") < hi))
-        table.commit(merge_counts(table.read(), view_increments(batch)), batch_id)
-    return table.read().select("item_id", F.timestamp_seconds("window_end").alias("window_end"), "cnt")
-
-
-def hot_items_changelog(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Hot-items ranking changes as add and retract rows, batch by batch in arrival order.
-
-    Replays the landed records in ``batches`` arrival-order slices; after each
-    slice only the windows it touched are re-ranked and compared with the
-    ranking shown so far.  Rows come in emission order (slice, then retracts
-    before adds); applying them to an empty table yields the hot-items ranking.
+    from marketlens.streaming.jobs import item_views, live_item_views
+    live = live_item_views(spark, scratch_path(spark, "item-view-counts"))
+    for batch_id, part in enumerate(arrival_slices(behavior_records(spark, data_dir))):
+        live.merge(item_views(part), batch_id)
+    return live.table().select("item_id", F.timestamp_seconds("window_end").alias("window_end"), "cnt")
+
+
+def in_emission_order(spark: SparkSession, sink: str, key: str) -> DataFrame:
+    """Ranking changes as they were emitted: by batch, retracts before adds."""
+    changes = spark.read.parquet(sink).orderBy("batch_id", "is_add", "window_end", "row_num")
+    return changes.select(F.timestamp_seconds("window_end").alias("window_end"), "row_num", key, "cnt", "is_add")
+
+
+def hot_items_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of the hot-items ranking as add and retract rows, slice by slice in arrival order.
+
+    Applied to an empty table, they give the hot-items ranking.
     """
-    from marketlens.session import scratch_path
-    from marketlens.sources.sinks import VersionedTable, write_batch
-    from marketlens.streaming.jobs import COUNTS_SCHEMA, RANKING_SCHEMA, changelog_step, view_increments
-    raw = behavior_records(spark, data_dir)
+    from marketlens.streaming.jobs import item_views, live_item_views
     root = scratch_path(spark, "hot-items-changelog")
-    counts = VersionedTable(spark, root + "/counts", COUNTS_SCHEMA)
-    ranking = VersionedTable(spark, root + "/ranking", RANKING_SCHEMA)
-    sink = root + "/changes"
-    for batch_id, (lo, hi) in enumerate(_seq_batches(raw, batches)):
-        batch = raw.where((F.col("seq") >= lo) & (F.col("seq") < hi))
-        new_counts, new_ranking, changes = changelog_step(counts.read(), ranking.read(), view_increments(batch))
-        write_batch(changes, sink, batch_id)
-        counts.commit(new_counts, batch_id)
-        ranking.commit(new_ranking, batch_id)
-    out = spark.read.parquet(sink).orderBy("batch_id", "is_add", "window_end", "row_num")
-    return out.select(F.timestamp_seconds("window_end").alias("window_end"), "row_num", "item_id", "cnt", "is_add")
+    live = live_item_views(spark, root)
+    for batch_id, part in enumerate(arrival_slices(behavior_records(spark, data_dir))):
+        live.write_changes(item_views(part), batch_id, 5, f"{root}/changes")
+    return in_emission_order(spark, f"{root}/changes", "item_id")
 
 
 def ingest_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:

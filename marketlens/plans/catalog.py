@@ -22,6 +22,7 @@ JOBS = {
     "hot_items_changelog": behavior.hot_items_changelog,
     "ingest_access_log": pages.ingest_access_log,
     "hot_pages": pages.hot_pages,
+    "hot_pages_changelog": pages.hot_pages_changelog,
     "hot_pages_report": pages.hot_pages_report,
     "page_view_counts": pages.page_view_counts,
     "hot_client_ips": pages.hot_client_ips,

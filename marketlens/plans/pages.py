@@ -18,6 +18,7 @@ from marketlens.operators.ranking import ranking_report, top_n
 from marketlens.operators.scans import Scan, scan_before, seq_bucket
 from marketlens.operators.windows import (sliding_aggregate, sliding_top_n, windows_missed,
                                           windows_per_event)
+from marketlens.session import scratch_path
 from marketlens.sources.tables import read_table
 
 TEN_MINUTES = 600
@@ -151,3 +152,14 @@ def late_page_requests(spark: SparkSession, data_dir: str, delay: int = WATERMAR
                     F.timestamp_seconds(wm).alias("watermark"), missed.alias("windows_missed"))
             .where(F.col("windows_missed") >= 1)
             .withColumn("fully_lost", F.col("windows_missed") == total))
+
+
+def hot_pages_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of the hot-pages ranking as add and retract rows, slice by slice in arrival order."""
+    from marketlens.plans.behavior import arrival_slices, in_emission_order
+    from marketlens.streaming.jobs import live_page_views, page_gets
+    root = scratch_path(spark, "hot-pages-changelog")
+    live = live_page_views(spark, root)
+    for batch_id, part in enumerate(arrival_slices(read_table(spark, data_dir, "access_log"))):
+        live.write_changes(page_gets(part), batch_id, 3, f"{root}/changes")
+    return in_emission_order(spark, f"{root}/changes", "url")

@@ -12,15 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.functions.access_log import parse_access_log
 from marketlens.functions.columns import business_day
-from marketlens.operators.ranking import ranking_changes, top_n
-from marketlens.operators.windows import sliding_aggregate
+from marketlens.operators.ranking import top_n
 from marketlens.plans.messages import decoded_behaviors
-from marketlens.sources.sinks import VersionedTable, route_batches, write_batch
+from marketlens.sources.sinks import route_batches, write_batch
 from marketlens.sources.tables import read_kafka_lines, read_table_stream
+from marketlens.streaming.live_windows import LiveWindows
 from marketlens.streaming.processors import (ConsecutiveFailProcessor, DailyCapProcessor, LoginBurstProcessor,
                                              OrderPayProcessor)
 
@@ -89,8 +88,7 @@ def start_hot_items(spark: SparkSession, source: str | DataFrame, sink: str, che
 
 def start_hot_pages(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = PAGE_DELAY,
                     available_now: bool = True, max_files_per_trigger: int | None = None):
-    """The three most requested URLs of each closed 10-minute window, every 5 seconds.
-    """
+    """The three most requested URLs of each closed 10-minute window, every 5 seconds."""
     lines = read_table_stream(spark, source, "access_log", max_files_per_trigger)
     requests = (parse_access_log(lines).where(F.col("reason").isNull())
                 .withColumn("event_time", F.timestamp_seconds("event_ts")).withWatermark("event_time", delay))
@@ -107,73 +105,48 @@ def start_hot_pages(spark: SparkSession, source: str, sink: str, checkpoint: str
 
 # --- incremental tables ------------------------------------------------------------------------
 
-COUNTS_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("window_end", T.LongType()),
-                              T.StructField("cnt", T.LongType())])
-RANKING_SCHEMA = T.StructType([T.StructField("window_end", T.LongType()), T.StructField("row_num", T.LongType()),
-                               T.StructField("item_id", T.LongType()), T.StructField("cnt", T.LongType())])
+def item_views(records: DataFrame) -> DataFrame:
+    """Page views among behaviour records: ``seq, item_id, ts``."""
+    return (records.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull() & F.col("ts").isNotNull())
+            .select("seq", "item_id", "ts"))
 
 
-def view_increments(batch: DataFrame) -> DataFrame:
-    """Per (item, window) view counts of one batch of behaviour records."""
-    views = (batch.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull() & F.col("ts").isNotNull())
-             .select("seq", "item_id", "ts").dropDuplicates(["seq"]))
-    return sliding_aggregate(views, ["item_id"], "ts", 3600, 300)
+def page_gets(lines: DataFrame) -> DataFrame:
+    """Valid GET requests among access-log lines: ``seq, url, ts``."""
+    return (parse_access_log(lines).where(F.col("reason").isNull() & (F.col("method") == "GET"))
+            .select("seq", "url", F.col("event_ts").alias("ts")))
 
 
-def merge_counts(current: DataFrame, increments: DataFrame) -> DataFrame:
-    """Upsert: add a batch's per-key counts into the counts table."""
-    return (current.unionByName(increments).groupBy("item_id", "window_end")
-            .agg(F.sum("cnt").cast("bigint").alias("cnt")))
+def live_item_views(spark: SparkSession, folder: str) -> LiveWindows:
+    return LiveWindows(spark, folder, "item_id", "bigint", 3600, 300)
 
 
-def changelog_step(counts: DataFrame, ranking: DataFrame, increments: DataFrame, n: int = 5):
-    """New counts, new ranking and the change rows after one batch.
+def live_page_views(spark: SparkSession, folder: str) -> LiveWindows:
+    return LiveWindows(spark, folder, "url", "string", 600, 5)
 
-    Only windows touched by the batch are re-ranked and compared.
-    """
-    new_counts = merge_counts(counts, increments)
-    touched = increments.select("window_end").distinct()
-    fresh = top_n(new_counts.join(touched, "window_end", "left_semi"), ["window_end"],
-                  [F.desc("cnt"), F.asc("item_id")], n, "row_num").withColumn("row_num", F.col("row_num").cast("bigint"))
-    fresh = fresh.select("window_end", "row_num", "item_id", "cnt")
-    old = ranking.join(touched, "window_end", "left_semi")
-    changes = ranking_changes(old, fresh)
-    new_ranking = ranking.join(touched, "window_end", "left_anti").unionByName(fresh)
-    return new_counts, new_ranking, changes
-
-
-def start_item_view_counts_merge(spark: SparkSession, source: str, table: str, checkpoint: str,
+
+def start_item_view_counts_merge(spark: SparkSession, source: str, folder: str, checkpoint: str,
                                  available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Keep ``table`` (item, window, count) current, merging late records into old windows."""
-    counts_table = VersionedTable(spark, table, COUNTS_SCHEMA)
+    """Keep the counts table under ``folder`` current, late records included; read it with ``live_item_views(...).table()``."""
+    live = live_item_views(spark, folder)
     raw = read_table_stream(spark, source, "user_behavior", max_files_per_trigger)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_counts(counts_table.read(), view_increments(batch))
-        counts_table.commit(merged, batch_id)
-
-    return _start(raw, handle, checkpoint, available_now)
+    return _start(raw, lambda batch, batch_id: live.merge(item_views(batch), batch_id), checkpoint, available_now)
 
 
-def start_hot_items_changelog(spark: SparkSession, source: str, changes_sink: str, state_dir: str,
-                              checkpoint: str, available_now: bool = True,
-                              max_files_per_trigger: int | None = None):
-    """Emit add/retract rows after every batch so a downstream table mirrors the ranking."""
-    counts_table = VersionedTable(spark, state_dir + "/counts", COUNTS_SCHEMA)
-    ranking_table = VersionedTable(spark, state_dir + "/ranking", RANKING_SCHEMA)
+def start_hot_items_changelog(spark: SparkSession, source: str, sink: str, folder: str, checkpoint: str,
+                              available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Emit add and retract rows after every batch, so that a downstream table mirrors the hot items."""
+    live = live_item_views(spark, folder)
     raw = read_table_stream(spark, source, "user_behavior", max_files_per_trigger)
+    return _start(raw, lambda batch, batch_id: live.write_changes(item_views(batch), batch_id, 5, sink), checkpoint, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        committed = ranking_table.committed()
-        if committed is not None and batch_id <= committed:
-            return
-        new_counts, new_ranking, changes = changelog_step(counts_table.read(), ranking_table.read(),
-                                                          view_increments(batch))
-        write_batch(changes, changes_sink, batch_id)
-        counts_table.commit(new_counts, batch_id)
-        ranking_table.commit(new_ranking, batch_id)
-
-    return _start(raw, handle, checkpoint, available_now)
+
+def start_hot_pages_changelog(spark: SparkSession, source: str, sink: str, folder: str, checkpoint: str,
+                              available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Emit add and retract rows after every batch, so that a downstream table mirrors the hot pages."""
+    live = live_page_views(spark, folder)
+    raw = read_table_stream(spark, source, "access_log", max_files_per_trigger)
+    return _start(raw, lambda batch, batch_id: live.write_changes(page_gets(batch), batch_id, 3, sink), checkpoint, available_now)
 
 
 # --- stateful patterns -------------------------------------------------------------------------

@@ -92,18 +92,16 @@ def test_approx_pay_latency_quantiles_rank_error(spark, folder):
             assert lo - 0.01 * matched - 1 <= target <= hi + 0.01 * matched + 1
 
 
-def test_hot_items_changelog_applies_to_ranking(spark):
+@pytest.mark.parametrize("changes, ranking, key", [(behavior.hot_items_changelog, behavior.hot_items, "item_id"),
+                                                  (pages.hot_pages_changelog, pages.hot_pages, "url")])
+def test_changes_applied_in_order_give_the_ranking(spark, changes, ranking, key):
     d = data_dir("sf0.001")
-    rows = behavior.hot_items_changelog(spark, d).collect()
+    rows = changes(spark, d).collect()
     table = {}
     for r in rows:
-        k = (r.window_end, r.row_num, r.item_id, r.cnt)
-        if r.is_add:
-            table[k] = table.get(k, 0) + 1
-        else:
-            assert table.get(k, 0) > 0
-            table[k] -= 1
-    final = sorted(k for k, n in table.items() for _ in range(n))
-    want = sorted((r.window_end, r.rank, r.item_id, r.cnt) for r in behavior.hot_items(spark, d).collect())
-    assert final == want
+        k = (r.window_end, r.row_num, r[key], r.cnt)
+        table[k] = table.get(k, 0) + (1 if r.is_add else -1)
+        assert table[k] in (0, 1)
+    final = sorted(k for k, n in table.items() if n)
+    assert final == sorted((r.window_end, r["rank"], r[key], r.cnt) for r in ranking(spark, d).collect())
     assert any(not r.is_add for r in rows), "several batches should revise some rankings"

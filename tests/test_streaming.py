@@ -115,11 +115,14 @@ def test_item_view_counts_merge_equals_batch_and_replays_are_harmless(spark):
     land_in_files(os.path.join(SAMPLE, "user_behavior.parquet"), src, parts=4)
     table, ck = os.path.join(root, "table"), os.path.join(root, "ck")
     jobs.start_item_view_counts_merge(spark, src, table, ck, max_files_per_trigger=1).awaitTermination()
-    t = jobs.VersionedTable(spark, table, jobs.COUNTS_SCHEMA)
-    got = t.read().select("item_id", F.timestamp_seconds("window_end").alias("window_end"), "cnt")
-    same(spark, got, behavior.item_view_counts(spark, SAMPLE))
-    last = t.committed()
-    assert not t.commit(t.read(), last)
+    live = jobs.live_item_views(spark, table)
+    counts = lambda: live.table().select("item_id", F.timestamp_seconds("window_end").alias("window_end"), "cnt")
+    same(spark, counts(), behavior.item_view_counts(spark, SAMPLE))
+    # Everything is delivered again: once as the last batch, once in a new one.
+    records = jobs.item_views(behavior.behavior_records(spark, SAMPLE))
+    for batch_id in (3, 4):
+        live.merge(records, batch_id)
+        same(spark, counts(), behavior.item_view_counts(spark, SAMPLE))
 
 
 def test_hot_items_changelog_replays_to_ranking(spark):
@@ -160,7 +163,23 @@ def test_hot_pages_stream_equals_batch_after_a_restart(spark):
     jobs.start_hot_pages(spark, src, sink, checkpoint).awaitTermination()
     pq.write_table(table.slice(500), os.path.join(src, "b.parquet"))
     jobs.start_hot_pages(spark, src, sink, checkpoint).awaitTermination()
-    flush(src, "access_log", {"seq": 10**9, "line": "10.0.0.9 - - 02/03/2036:10:00:00 +0000 POST /end"})
-    jobs.start_hot_pages(spark, src, sink, checkpoint).awaitTermination()
+    # Far-future lines close all windows; the watermark they set holds from the next batch on.
+    for i in range(2):
+        end = {"seq": [10**9 + i], "line": [f"10.0.0.9 - - 02/03/2036:10:00:0{i} +0000 POST /end"]}
+        pq.write_table(pa.table(end), os.path.join(src, f"end{i}.parquet"))
+        jobs.start_hot_pages(spark, src, sink, checkpoint).awaitTermination()
     got = spark.read.parquet(sink).select("window_end", "rank", "url", "cnt")
     same(spark, got, pages.hot_pages(spark, data))
+
+
+def test_a_stop_between_keeping_events_and_writing_changes_loses_nothing(spark):
+    root = fresh()
+    live, sink = jobs.live_item_views(spark, os.path.join(root, "state")), os.path.join(root, "changes")
+    parts = [jobs.item_views(p) for p in behavior.arrival_slices(behavior.behavior_records(spark, SAMPLE), 2)]
+    live.write_changes(parts[0], 0, 5, sink)
+    live.add(parts[1], 1)  # here the job stops, and the batch runs again
+    live.write_changes(parts[1], 1, 5, sink)
+    shown = spark.read.parquet(sink).groupBy("window_end", "row_num", "item_id", "cnt").agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("n"))
+    got = shown.where("n > 0").select(F.timestamp_seconds("window_end").alias("window_end"), F.col("row_num").cast("int").alias("rank"), "item_id", "cnt")
+    same(spark, got, behavior.hot_items(spark, SAMPLE))
+    assert shown.where("n not in (0, 1)").count() == 0
