@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlens.plans import ads, behavior, journeys, logins, marketing, monitoring, orders, pages, risk
+from marketlens.plans import ads, behavior, journeys, logins, marketing, monitoring, orders, pages, recommendations, risk
 
 JOBS = {
     "hot_items": behavior.hot_items,
@@ -71,5 +71,6 @@ JOBS = {
     "abandoned_carts": journeys.abandoned_carts,
     "page_transitions": journeys.page_transitions,
     "shopper_retention_daily": journeys.shopper_retention_daily,
+    "item_recommendations": recommendations.item_recommendations,
     "account_risk_review": risk.account_risk_review,
 }

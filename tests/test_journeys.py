@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from marketlens.plans import behavior, journeys, logins, marketing, messages, monitoring, orders
+from marketlens.plans import behavior, journeys, logins, marketing, messages, monitoring, orders, recommendations
 from tests.fixtures import tables
 
 T0 = 1_772_409_600  # 2026-03-02 00:00:00 UTC
@@ -84,3 +84,18 @@ def test_payments_and_receipts_are_matched_by_id(spark):
     d = tables(order_events=[(1, 5, "create", "", T0), (2, 5, "pay", "p1", T0 + 5), (3, 6, "pay", "p2", T0)],
                receipts=[("p1", "card", T0 + 6), ("p1", "card", T0 + 6), ("p3", "card", T0)])
     assert orders.payment_receipt_reconciliation(spark, d).count() == 3
+
+
+def test_recommendations_are_new_to_the_shopper_and_follow_taste(spark):
+    # Shoppers 1 to 5 like category 1 and 6 to 10 category 2; the last day's record teaches nothing.
+    liked = [(u, 100 * c + k, c) for u in range(1, 11) for c in (1 + (u > 5),) for k in range(12) if (u + k) % 5]
+    d = tables(user_behavior=[(i, u, item, c, "pv", T0) for i, (u, item, c) in enumerate(liked)] + [(9999, 1, 555, 1, "pv", T0 + 2 * 86_400)])
+    got = recommendations.item_recommendations(spark, d).collect()
+    known = {(u, item) for u, item, _ in liked}
+    assert len(got) == 100 and not any((r.user_id, r.item_id) in known or r.item_id == 555 for r in got)
+    for u in range(1, 11):
+        mine = sorted((r["rank"], r.item_id, r.score) for r in got if r.user_id == u)
+        new = 12 - sum(1 for s, *_ in liked if s == u)
+        assert [r[0] for r in mine] == list(range(1, 11))
+        assert all(item // 100 == 1 + (u > 5) for _, item, _ in mine[:new]) and [s for *_, s in mine] == sorted((s for *_, s in mine), reverse=True)
+    assert recommendations.item_recommendations(spark, tables()).count() == 0
