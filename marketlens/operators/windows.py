@@ -105,70 +105,6 @@ def sliding_aggregate(df: DataFrame, keys: list[str], time_col, size: int, slide
     return out.select(*keys, (F.col("_k") * F.lit(slide)).alias("window_end"), *measures)
 
 
-def sliding_levels(df: DataFrame, keys: list[str], time_col, size: int, slide: int,
-                   count_name: str = "cnt") -> DataFrame:
-    """Per key, stretches of consecutive windows with one constant, positive count.
-
-    Rows ``keys, _k, _next, count_name``: windows with index ``_k`` up to
-    ``_next - 1`` (ends ``index * slide``) all hold ``count_name`` rows.
-    Their number depends on the number of panes, not on the number of windows.
-    """
-    pane_width = gcd(size, slide)
-    t = col_(time_col)
-    panes = (df.where(t.isNotNull())
-             .groupBy(*keys, floor_div(t, pane_width).alias("_pane"))
-             .agg(F.count(F.lit(1)).alias(count_name)))
-    pane = F.col("_pane")
-    first_k = _ceil_div((pane + 1) * pane_width, slide)
-    last_k = floor_div(pane * pane_width + size, slide)
-    if size < slide:
-        panes = panes.where(first_k <= last_k)
-    opens = panes.select(*keys, first_k.alias("_k"), count_name)
-    closes = panes.select(*keys, (last_k + 1).alias("_k"), (-F.col(count_name)).alias(count_name))
-    changes = opens.unionByName(closes).groupBy(*keys, "_k").agg(F.sum(count_name).alias(count_name))
-    by_key = Window.partitionBy(*keys).orderBy("_k")
-    running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = changes.select(*keys, "_k", F.lead("_k").over(by_key).alias("_next"),
-                            F.sum(count_name).over(running).alias(count_name))
-    return levels.where(F.col(count_name) > 0)
-
-
-def sliding_top_n(df: DataFrame, key: str, time_col, size: int, slide: int, n: int,
-                  rank_name: str = "rank", block: int | None = None) -> DataFrame:
-    """Top ``n`` keys by row count per sliding window, ties by key ascending.
-
-    Exact, but prunes before expanding windows: windows are grouped in
-    blocks of ``block`` windows.  For every key covering a whole block, the
-    smallest count it has in the block is a guaranteed count; the block's
-    threshold is the ``n``-th largest guaranteed count.  A key whose largest
-    count in the block is below the threshold is beaten by ``n`` keys in
-    every window of the block, so its windows there are never produced.
-    Returns ``key, window_end (epoch), cnt, rank``.
-    """
-    from marketlens.operators.ranking import top_n
-    b = block or max(1, min(4096, -(-size // slide)))
-    levels = sliding_levels(df, [key], time_col, size, slide)
-    per_block = levels.select(
-        key, "_k", "_next", "cnt",
-        F.explode(F.sequence(floor_div(F.col("_k"), b), floor_div(F.col("_next") - 1, b))).alias("_b"))
-    lo = F.greatest(F.col("_k"), F.col("_b") * b)
-    hi = F.least(F.col("_next"), (F.col("_b") + 1) * b)
-    per_block = per_block.withColumn("_lo", lo).withColumn("_hi", hi)
-    key_block = (per_block.groupBy(key, "_b")
-                 .agg(F.sum(F.col("_hi") - F.col("_lo")).alias("_covered"), F.min("cnt").alias("_floor"),
-                      F.max("cnt").alias("_ceiling")))
-    guaranteed = key_block.where(F.col("_covered") == b)
-    thresholds = (top_n(guaranteed, ["_b"], [F.desc("_floor")], n, "_r")
-                  .where(F.col("_r") == n).select("_b", F.col("_floor").alias("_threshold")))
-    survivors = (key_block.join(thresholds, "_b", "left")
-                 .where(F.col("_threshold").isNull() | (F.col("_ceiling") >= F.col("_threshold")))
-                 .select(key, "_b"))
-    kept = per_block.join(survivors, [key, "_b"], "left_semi")
-    counts = kept.select(key, "cnt", F.explode(F.sequence(F.col("_lo"), F.col("_hi") - 1)).alias("_k"))
-    ranked = top_n(counts, ["_k"], [F.desc("cnt"), F.asc(key)], n, rank_name)
-    return ranked.select(key, (F.col("_k") * F.lit(slide)).alias("window_end"), "cnt", rank_name)
-
-
 def _expand_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -16,8 +16,7 @@ from marketlens.functions.access_log import parse_access_log
 from marketlens.functions.columns import floor_div, hour_start, keep_events, utc_day, window_label
 from marketlens.operators.ranking import ranking_report, top_n
 from marketlens.operators.scans import Scan, scan_before, seq_bucket
-from marketlens.operators.windows import (sliding_aggregate, sliding_top_n, windows_missed,
-                                          windows_per_event)
+from marketlens.operators.windows import sliding_aggregate, windows_missed, windows_per_event
 from marketlens.session import scratch_path
 from marketlens.sources.tables import read_table
 
@@ -56,11 +55,8 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_pages(spark: SparkSession, data_dir: str, n: int = 3, size: int = TEN_MINUTES,
-                 slide: int = 5, prune: bool = False) -> DataFrame:
-    """Top ``n`` URLs per window.  ``prune`` skips URLs that cannot reach the top
-    before windows are expanded (exact; pays off when URLs per window are many)."""
-    if prune:
-        return sliding_top_n(get_requests(spark, data_dir), "url", "event_ts", size, slide, n)
+                 slide: int = 5) -> DataFrame:
+    """Top ``n`` URLs per window."""
     counts = sliding_aggregate(get_requests(spark, data_dir), ["url"], "event_ts", size, slide)
     return top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("url")], n)
 

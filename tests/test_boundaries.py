@@ -207,12 +207,3 @@ def test_many_failures_in_one_second_form_one_episode(spark):
     d = tables(login_events=ev)
     got = rows(logins.login_fail_bursts(spark, d), "first_time", "last_time", "fail_count")
     assert got == [(T0, T0 + 2, 6)]
-
-
-def test_pruned_hot_pages_equal_plain(spark):
-    from tests.conftest import data_dir
-    d = data_dir("sf0.001")
-    cols = ["window_end", "rank", "url", "cnt"]
-    plain = pages.ranked_pages(spark, d).select(cols)
-    pruned = pages.ranked_pages(spark, d, prune=True).select(cols)
-    assert plain.exceptAll(pruned).count() == 0 and pruned.exceptAll(plain).count() == 0

@@ -80,16 +80,3 @@ def test_top_n_keeps_n_with_ties_broken_by_key(spark):
     assert sorted((r.w, r["rank"], r.k) for r in got.collect()) == [(1, 1, "a"), (1, 2, "b"), (2, 1, "z")]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
-
-
-@SETTINGS
-@given(times=st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d", "e"]), st.integers(0, 300)), max_size=60),
-       size=st.integers(5, 60), slide=st.integers(1, 10), n=st.integers(1, 3), block=st.integers(1, 8))
-def test_pruned_sliding_top_n_equals_full_ranking(spark, times, size, slide, n, block):
-    from marketlens.operators.windows import sliding_top_n
-    df = spark.createDataFrame(times, "key string, t long")
-    full = top_n(sliding_aggregate(df, ["key"], "t", size, slide), ["window_end"],
-                 [F.desc("cnt"), F.asc("key")], n)
-    pruned = sliding_top_n(df, "key", "t", size, slide, n, block=block)
-    cols = ["key", "window_end", "cnt", "rank"]
-    assert sorted(map(tuple, full.select(cols).collect())) == sorted(map(tuple, pruned.select(cols).collect()))
