@@ -37,8 +37,8 @@ from marketlens.llm.corpus import table
 
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
-MAX_WORDS = 150_000
-BATCH_BYTES = 2 << 20
+MAX_WORDS = 300_000
+BATCH_BYTES = 4 << 20
 NO_RANK = np.iinfo(np.int32).max
 # A space before more white space or the end of the text does not begin a word.
 LOOSE_SPACE = r" [\s\x0b\x1c-\x1f\x{85}\p{Z}]| \z"
