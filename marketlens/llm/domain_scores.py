@@ -143,4 +143,5 @@ def document_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     good = (table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out(F.col("doc_id")))
             .select(F.col("doc_id").alias("good_id")).distinct())
-    return domain_scores(docs.join(good, F.col("doc_id") == F.col("good_id"), "left"), F.col("good_id").isNotNull())
+    # A merge join whatever the size of the labels: broadcast while they are few, the job's disk use would leap later.
+    return domain_scores(docs.join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left"), F.col("good_id").isNotNull())
