@@ -23,11 +23,14 @@ an empty table gives no records; other columns of the input are ignored.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,9 @@ END_ID = 2
 # Text bytes that go into one file; ids take about half of that.
 FILE_TEXT_BYTES = 32 << 20
 MAX_WORDS = 300_000
+# Words that the tokenizer gets at a time, and those that are one word to it: Latin letters, small or with an accent.
+JOINED_WORDS = 10_000
+PLAIN_WORD = re.compile("[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 LENGTH, CHECKSUM, HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<B?q")
 FRAME_BYTES = LENGTH.size + 2 * CHECKSUM.size + 1
 MASK = 0xA282EAD8
@@ -81,38 +87,63 @@ def read_record(data: bytes, offset: int = 0) -> tuple[int | None, np.ndarray, i
 class WordIds:
     """Encodes texts with a tokenizer, each different word once.
 
-    For vocabularies that drop white space, so that a text's ids are those of its words.
+    For vocabularies that drop white space and the case of letters, and whose words are runs of letters and end in a
+    symbol of their own kind.  Then a text's ids are those of its words, and plain words can be encoded as one text.
     """
 
     def __init__(self, vocabulary: str):
         # The tasks of a job share the cores; a tokenizer's own threads would only compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != [i for w in "ab" for i in self.tokenizer.encode(w, add_special_tokens=False).ids]:
-            raise ValueError("the vocabulary encodes white space")
-        self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        spec = json.loads(vocabulary)
+        suffix = spec["model"].get("end_of_word_suffix")
+        self.special = "|".join(re.escape(token["content"]) for token in spec.get("added_tokens", [])) or "^$"
+        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("a, b", "A", ",", "b")]
+        if not suffix or ids[0] != [*ids[1], *ids[2], *ids[3]]:
+            raise ValueError("the vocabulary encodes white space or case, or does not mark the ends of words")
+        size = self.tokenizer.get_vocab_size()
+        self.type = np.uint16 if size <= 1 << 16 else np.uint32
+        self.is_end = np.zeros(size, bool)
+        self.is_end[[i for symbol, i in self.tokenizer.get_vocab().items() if symbol.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.slots: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, self.type), np.zeros(1, np.int64)
 
+    def store(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.slots.update(zip(words, range(len(self.slots), len(self.slots) + len(words))))
+        self.ends = np.r_[self.ends, self.ends[-1] + ends]
+        self.ids = np.r_[self.ids, ids]
+
+    def add(self, words: list[str]) -> None:
+        """Encode and store new words."""
+        plain, others = [], []
+        for word in words:
+            (plain if PLAIN_WORD.fullmatch(word) else others).append(word)
+        for at in range(0, len(plain), JOINED_WORDS):
+            part = plain[at:at + JOINED_WORDS]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, self.type)
+            self.store(part, ids, np.flatnonzero(self.is_end[ids]) + 1)
+        for at in range(0, len(others), JOINED_WORDS):
+            part = others[at:at + JOINED_WORDS]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self.store(part, np.fromiter(chain(*found), self.type), np.cumsum(list(map(len, found))))
+
     def slots_of(self, words: list[str]) -> np.ndarray:
         """Where the ids of distinct words are stored."""
         new = [w for w in words if w not in self.slots]
         if len(self.slots) + len(new) > MAX_WORDS:
             self.forget()
             new = words
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])]
-            self.ids = np.r_[self.ids, np.array([i for ids in found for i in ids], self.type)]
+        self.add(new)
         return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text (without nulls)."""
-        lists = pc.ascii_split_whitespace(texts)
+        # Fewer words differ without capitals and commas; special symbols are only known as they are written.
+        same = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([,.;:!?])", r"\1 \2")
+        lists = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, self.special, ignore_case=True), texts, same))
         words = lists.flatten().dictionary_encode()
         used = self.slots_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
         sizes = self.ends[used + 1] - self.ends[used]

@@ -56,7 +56,7 @@ def test_the_index_leads_to_each_record(spark, documents_dir, tokenizer, monkeyp
 
 def test_words_alone_have_the_ids_they_have_in_a_text(tokenizer, monkeypatch):
     monkeypatch.setattr(token_files, "MAX_WORDS", 3000)
-    pieces = ["a", "It's", " ", "  ", "\n", "\t", "\xa0", "　", "<|endoftext|>", "é", "é", "́", "中", "12", "!", "...", "\x1c", "\x85", "\x0b", "Σ", "İ", "​", "</w>"]
+    pieces = ["a", "It's", " ", "  ", "\n", "\t", "\xa0", "　", "<|endoftext|>", "<|EndOfText|>", "It,", "b.!c", "Ärger", "é", "é", "́", "中", "12", "!", "...", "\x1c", "\x85", "\x0b", "Σ", "İ", "​", "</w>"]
     rng = np.random.default_rng(3)
     texts = ["".join(rng.choice(pieces, rng.integers(0, 20))) for _ in range(3000)] + ["", "word " * 3000]
     words = token_files.WordIds(vocabulary_text(name=token_files.VOCABULARY))
