@@ -1,7 +1,8 @@
 """How far the sources of a language differ in their words, from an index built in one pass.
 
-Each task counts terms in memory, by language and source, until ``BLOCK_ENTRIES``
-fill it, and then spills them as a run in order of terms, cut by hash into shards.
+Each task indexes texts in memory, with how often and in how many documents each language's
+sources have a term, until ``BLOCK_BYTES`` of text fill it, and then spills the postings
+as a run in order of terms, cut by hash into shards.
 A task for each shard merges its runs with a heap: as all counts of a term meet there, it
 also knows in how many documents of a language the term is, and keeps it or not.
 
@@ -23,65 +24,120 @@ import heapq
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.corpus import saved, table
+from marketlens.llm.token_counts import small_batches
 
 LEAST_DOCUMENTS = 30
 SCALE = 1_000_000_000
 SMOOTHING = 5
 TOP_TERMS = 50
-# Entries (a term in a source) that a task holds before it spills, and that a row of a run holds at most.
-BLOCK_ENTRIES = 400_000
+# Text that a task indexes before it spills, entries (a term in a source) that a row of a run
+# holds at most, and entries that are merged at a time at least.
+BLOCK_BYTES = 16 << 20
 SEGMENT_ENTRIES = 1024
+MERGED_ENTRIES = 1 << 17
 # Sums of pairs that a task holds before it passes them on.
 HELD_PAIRS = 1 << 20
+# The rows of a language are dealt to this many tasks when they meet its sources.
+SALTS = 32
 # Letters in lower case and all bytes beyond ASCII stay; the rest parts terms.
 TERM_BYTES = bytes(b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
-ENTRY = pa.struct([("term", pa.binary()), ("lang", pa.string()), ("source", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
-RUN = "shard int, first binary, entries array<struct<term: binary, lang: string, source: string, n: long, docs: long>>"
-
-
-def terms(text: bytes) -> list[bytes]:
-    return text.translate(TERM_BYTES).split()
-
-
-def run_rows(block: dict[tuple[str, str], tuple[Counter, Counter]], shards: int) -> Iterator[pa.RecordBatch]:
-    """A full block as rows of a run: each holds entries of one shard in order, and its first term."""
-    parts = defaultdict(list)
-    for (lang, source), (counts, docs) in block.items():
-        for term, n in counts.items():
-            parts[zlib.crc32(term) % shards].append((term, lang, source, n, docs[term]))
-    for shard, entries in parts.items():
-        entries.sort()
-        columns = [pa.array(column, field.type) for column, field in zip(zip(*entries), ENTRY)]
-        cuts = [*range(0, len(entries), SEGMENT_ENTRIES), len(entries)]
-        lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(ENTRY)))
-        yield pa.RecordBatch.from_arrays([pa.array([shard] * len(lists), pa.int32()), columns[0].take(pa.array(cuts[:-1])), lists],
-                                         names=["shard", "first", "entries"])
-
-
-def merged(segments: Iterator[tuple[bytes, pa.ListScalar]]) -> Iterator[tuple]:
-    """The entries of all runs in order.  ``segments`` come by first term, and each is opened only when the merge gets there."""
-    heap, upcoming, opened = [], next(segments, None), 0
+ENTRY = pa.struct([("term", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
+RUN = "shard int, first string, last string, entries array<struct<term: string, lang: string, source: string, n: long, docs: long>>"
+
+
+def term_lists(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """All terms of the texts (without nulls) behind each other, some of them empty, and the place of each one's text."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = texts.buffers()[2].to_pybytes()[offsets[0]:offsets[-1]] if offsets[-1] else b""
+    spaced = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data.translate(TERM_BYTES)))
+    lists = pc.ascii_split_whitespace(spaced)
+    return lists.flatten(), np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
+
+
+def run_rows(block: pa.Table, shards: int) -> pa.RecordBatch:
+    """The postings of a full block as rows of a run: each holds entries of one shard in order, its first term and its last."""
+    texts = block.column("text").combine_chunks()
+    lang, source = (block.column(name).combine_chunks().dictionary_encode() for name in ("lang", "source"))
+    # Documents of the same group get numbers next to each other.
+    group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+    by_group = np.argsort(group, kind="stable")
+    number = np.empty(len(texts), np.int64)
+    number[by_group] = np.arange(len(texts))
+    found, owner = term_lists(texts)
+    coded = found.dictionary_encode()
+    # Occurrences by term and document, then by term and group.
+    places, n = np.unique(coded.indices.to_numpy() * np.int64(len(texts)) + number[owner], return_counts=True)
+    term, document = np.divmod(places, len(texts))
+    group = group[by_group][document]
+    first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(group, prepend=-1))
+    docs, n = np.diff(first, append=len(term)), np.add.reduceat(n, first) if len(first) else n
+    term, group = term[first], group[first]
+
+    names = coded.dictionary
+    order, shard = np.empty(len(names), np.int64), np.fromiter((zlib.crc32(t) % shards for t in names.cast(pa.binary()).to_pylist()), np.int64, len(names))
+    order[pc.sort_indices(names).to_numpy()] = np.arange(len(names))
+    shard[pc.equal(names, "").to_numpy(zero_copy_only=False)] = -1
+    entries = np.lexsort((order[term], shard[term]))
+    entries = entries[np.count_nonzero(shard[term] < 0):]
+    term, group, n, docs = term[entries], group[entries], n[entries], docs[entries]
+    new_shard = np.diff(shard[term], prepend=-1) != 0
+    within = np.arange(len(term)) - np.flatnonzero(new_shard)[np.cumsum(new_shard) - 1]
+    cuts = np.flatnonzero(within % SEGMENT_ENTRIES == 0)
+    columns = [names.take(pa.array(term)), lang.dictionary.take(pa.array(group // len(source.dictionary))),
+               source.dictionary.take(pa.array(group % len(source.dictionary))), pa.array(n), pa.array(docs)]
+    ends = np.r_[cuts[1:], len(term)][:len(cuts)]
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[cuts, len(term)], pa.int32()), pa.StructArray.from_arrays(columns, fields=list(ENTRY)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shard[term[cuts]], pa.int32()), columns[0].take(pa.array(cuts)), columns[0].take(pa.array(ends - 1)), lists[:len(cuts)]],
+        names=["shard", "first", "last", "entries"])
+
+
+def merged(segments: Iterator[tuple[str, str, pa.StructArray]]) -> Iterator[pa.StructArray]:
+    """The entries of all runs, a range of terms at a time.
+
+    ``segments`` (first term, last term, entries) come by first term.  The heap holds those opened, by last term: those that end
+    before the next segment begins are complete, and of the others the part before it.
+    """
+    heap, held, opened, upcoming = [], 0, 0, next(segments, None)
     while heap or upcoming:
-        while upcoming and (not heap or upcoming[0] <= heap[0][0]):
-            rows = iter(zip(*(column.to_pylist() for column in upcoming[1].values.flatten())))
-            # The number keeps equal entries of two runs from being compared any further.
-            heapq.heappush(heap, (*next(rows), opened, rows))
-            upcoming, opened = next(segments, None), opened + 1
-        *entry, number, rows = heap[0]
-        yield tuple(entry)
-        following = next(rows, None)
-        if following:
-            heapq.heapreplace(heap, (*following, number, rows))
-        else:
-            heapq.heappop(heap)
+        most = 2 * held + MERGED_ENTRIES
+        while upcoming and held < most:
+            # The number keeps segments with equal last terms from being compared any further.
+            heapq.heappush(heap, (upcoming[1], opened, upcoming[2]))
+            held, opened, upcoming = held + len(upcoming[2]), opened + 1, next(segments, None)
+        ready = []
+        while heap and (not upcoming or heap[0][0] < upcoming[0]):
+            ready.append(heapq.heappop(heap)[2])
+        for i, (last, number, entries) in enumerate(heap):
+            before = pc.sum(pc.less(entries.field("term"), upcoming[0])).as_py()
+            ready.append(entries[:before])
+            heap[i] = last, number, entries[before:]
+        held = sum(len(entries) for *_, entries in heap)
+        yield pa.concat_arrays(ready)
+
+
+def frequent(entries: pa.StructArray, least_documents: int) -> pa.RecordBatch:
+    """Of complete terms, those in enough documents of a language, with their occurrences by source and in the language."""
+    term, lang, source = (entries.field(name).dictionary_encode() for name in ("term", "lang", "source"))
+    n, docs = (entries.field(name).to_numpy() for name in ("n", "docs"))
+    _, owner = np.unique(term.indices.to_numpy() * np.int64(len(lang.dictionary)) + lang.indices.to_numpy(), return_inverse=True)
+    kept = np.flatnonzero((np.bincount(owner, docs) >= least_documents)[owner])
+    in_lang = np.bincount(owner, n)
+    held, first, place = np.unique(owner[kept] * np.int64(len(source.dictionary)) + source.indices.to_numpy()[kept],
+                                   return_index=True, return_inverse=True)
+    one, owner = pa.array(kept[first]), owner[kept[first]]
+    return pa.RecordBatch.from_arrays(
+        [lang.take(one).cast(pa.string()), source.take(one).cast(pa.string()), term.take(one).cast(pa.string()),
+         pa.array(np.bincount(place, n[kept], len(held)).astype(np.int64)), pa.array(in_lang[owner].astype(np.int64)),
+         pa.array(np.diff(owner, prepend=-1) != 0)], names=["lang", "source", "term", "n", "lang_n", "is_first"])
 
 
 def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -89,45 +145,27 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Data
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = {}, 0
+        block, size = [], 0
         for batch in batches:
-            for lang, source, text in zip(*(batch.column(name).to_pylist() for name in ("lang", "source")), batch.column("text")):
-                counts, in_docs = block.setdefault((lang, source), (Counter(), Counter()))
-                size -= len(counts)
-                found = terms(text.as_buffer().to_pybytes())
-                counts.update(found)
-                in_docs.update(set(found))
-                size += len(counts)
-                if size >= BLOCK_ENTRIES:
-                    yield from run_rows(block, shards)
-                    block, size = {}, 0
-        yield from run_rows(block, shards)
+            for part, texts in small_batches(batch, BLOCK_BYTES):
+                more = pc.sum(pc.binary_length(texts)).as_py()
+                if block and size + more > BLOCK_BYTES:
+                    yield run_rows(pa.Table.from_batches(block), shards)
+                    block, size = [], 0
+                block.append(part)
+                size += more
+        if block:
+            yield run_rows(pa.Table.from_batches(block), shards)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = ((first.as_py(), entries) for batch in batches for first, entries in zip(batch.column("first"), batch.column("entries")))
-        rows = []
-
-        def batch_of(rows: list) -> pa.RecordBatch:
-            kinds = {"lang": pa.string(), "source": pa.string(), "term": pa.binary(), "n": pa.int64(), "lang_n": pa.int64(), "is_first": pa.bool_()}
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], names=list(kinds))
-
-        for (term, lang), entries in groupby(merged(segments), key=lambda e: e[:2]):
-            by_source, in_docs = Counter(), 0
-            for _, _, source, n, docs in entries:
-                by_source[source] += n
-                in_docs += docs
-            if in_docs >= least_documents:
-                total = by_source.total()
-                rows += [(lang, source, term, n, total, i == 0) for i, (source, n) in enumerate(by_source.items())]
-            if len(rows) >= 10_000:
-                yield batch_of(rows)
-                rows = []
-        if rows:
-            yield batch_of(rows)
-
-    spilled = docs.select("lang", "source", F.col("text").cast("binary").alias("text")).mapInArrow(runs, RUN)
-    return (spilled.repartitionById(shards, "shard").sortWithinPartitions("first").select("first", "entries")
-            .mapInArrow(frequencies, "lang string, source string, term binary, n long, lang_n long, is_first boolean"))
+        segments = ((first, last, entries.values) for batch in batches for first, last, entries in zip(
+            batch.column("first").to_pylist(), batch.column("last").to_pylist(), batch.column("entries")))
+        for entries in merged(segments):
+            yield frequent(entries, least_documents)
+
+    return (docs.select("lang", "source", "text").mapInArrow(runs, RUN)
+            .repartitionById(shards, "shard").sortWithinPartitions("first").select("first", "last", "entries")
+            .mapInArrow(frequencies, "lang string, source string, term string, n long, lang_n long, is_first boolean"))
 
 
 def share(n: Column, total: Column, kept: Column) -> Column:
@@ -189,16 +227,22 @@ def audit(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: in
         "lang", "source", "term", "z", share(F.col("n"), F.col("total"), F.col("kept")).alias("p"),
         share(F.col("lang_n"), F.col("lang_total"), F.col("kept")).alias("q")))
 
-    others = groups.select("lang", F.col("source").alias("item"), F.col("z").alias("item_z"))
+    # A language may hold most rows, so they meet its sources in several tasks.
+    others = groups.select("lang", F.col("source").alias("item"), F.col("z").alias("item_z"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+
+    def with_others(rows: DataFrame, *dealt_by: str) -> DataFrame:
+        salt = F.pmod(F.hash("source", *dealt_by), F.lit(SALTS))
+        return rows.withColumn("_salt", salt).join(others, ["lang", "_salt"]).where("source != item")
+
     apart = lambda value: F.abs(F.col(value) - F.col("item_z"))
     pair = ["lang", "source", "item"]
-    base = groups.join(others, "lang").where("source != item").select(*pair, (F.col("kept") * apart("z")).alias("value"))
-    alone = (occurring.groupBy("lang", "source", "z", "p").agg(F.count("*").alias("n_terms")).join(others, "lang").where("source != item")
+    base = with_others(groups).select(*pair, (F.col("kept") * apart("z")).alias("value"))
+    alone = (with_others(occurring.groupBy("lang", "source", "z", "p").agg(F.count("*").alias("n_terms")), "p")
              .groupBy(*pair).agg(F.sum(F.col("n_terms") * (apart("p") - apart("z"))).alias("value")))
     turned = alone.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value")
     pairs = (base.unionByName(alone).unionByName(turned).unionByName(pair_corrections(occurring))
              .groupBy(*pair).agg(F.sum("value").alias("value")).withColumn("part", F.lit("pair")))
-    typical = occurring.where("p > q").select("lang", "source", F.col("term").cast("string").alias("item"),
+    typical = occurring.where("p > q").select("lang", "source", F.col("term").alias("item"),
                                               (F.col("p") - F.col("q")).alias("value"), F.lit("term").alias("part"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     ranked = pairs.withColumn("rank", rank).unionByName(typical.withColumn("rank", rank).where(F.col("rank") <= top_terms))

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -42,9 +43,10 @@ def plain_audit(rows, least):
 
 @pytest.mark.parametrize("least", [1, 2, 99])
 def test_odd_rows_are_audited_like_plain_counts(spark, documents_dir, monkeypatch, least):
-    # Small blocks and segments: every task spills several runs.
-    monkeypatch.setattr(source_divergence, "BLOCK_ENTRIES", 20)
+    # Small blocks and segments: every task spills several runs, and merges them in several steps.
+    monkeypatch.setattr(source_divergence, "BLOCK_BYTES", 400)
     monkeypatch.setattr(source_divergence, "SEGMENT_ENTRIES", 3)
+    monkeypatch.setattr(source_divergence, "MERGED_ENTRIES", 10)
     got = source_divergence.audit(table(spark, documents_dir, "documents"), least).collect()
     assert sorted(map(tuple, got)) == plain_audit([(r[2], r[3], r[1]) for r in ROWS], least)
 
@@ -59,8 +61,14 @@ def test_an_empty_table_has_no_sources(spark, empty_dir):
     assert source_divergence.document_source_audit(spark, empty_dir).collect() == []
 
 
-def test_runs_are_merged_in_order():
-    runs = [[(b"a", "x", "s", 1, 1), (b"c", "x", "s", 2, 1)], [(b"a", "x", "s", 1, 1), (b"b", "x", "s", 1, 1)], [(b"d", "x", "s", 1, 1)]]
-    column = pa.array([[dict(zip(("term", "lang", "source", "n", "docs"), e)) for e in r] for r in runs], pa.list_(source_divergence.ENTRY))
-    segments = iter([(run[0][0], entries) for run, entries in zip(runs, column)])
-    assert list(source_divergence.merged(segments)) == sorted(e for r in runs for e in r)
+def test_runs_are_merged_by_ranges_of_terms(monkeypatch):
+    monkeypatch.setattr(source_divergence, "MERGED_ENTRIES", 5)
+    rng = np.random.default_rng(1)
+    runs = [sorted({f"{w:02}" for w in rng.integers(0, 60, 30)}) for _ in range(8)]
+    cut = sorted((run[i:i + 4] for run in runs for i in range(0, len(run), 4)), key=lambda terms: terms[0])
+    segments = [(t[0], t[-1], pa.array([{"term": term, "lang": "x", "source": "s", "n": 1, "docs": 1} for term in t], source_divergence.ENTRY))
+                for t in cut]
+    parts = [part.field("term").to_pylist() for part in source_divergence.merged(iter(segments))]
+    assert len(parts) > 3 and Counter(t for part in parts for t in part) == Counter(t for run in runs for t in run)
+    ranges = [(min(part), max(part)) for part in parts if part]
+    assert all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
