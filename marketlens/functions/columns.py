@@ -15,6 +15,8 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 # The shop's business day runs on the UTC+8 clock.
 BUSINESS_TZ_OFFSET_SECONDS = 8 * SECONDS_PER_HOUR
+# Epoch seconds of the years 1 to 9999, which a timestamp can show.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def col_(c) -> Column:
@@ -33,13 +35,12 @@ def _floor_div(c: Column, n: int) -> Column:
 
 
 def epoch_to_ts(c, unit: str = "s") -> Column:
-    """Epoch seconds (``unit='s'``) or milliseconds (``'ms'``) to a timestamp."""
-    c = col_(c)
-    if unit == "s":
-        return F.timestamp_seconds(c)
-    if unit == "ms":
-        return F.timestamp_millis(c)
-    raise ValueError(f"unknown epoch unit {unit!r}")
+    """Epoch seconds (``unit='s'``) or milliseconds (``'ms'``) to a timestamp; null outside the years 1 to 9999."""
+    units = {"s": (F.timestamp_seconds, 1), "ms": (F.timestamp_millis, 1000)}
+    if unit not in units:
+        raise ValueError(f"unknown epoch unit {unit!r}")
+    (convert, per_second), c = units[unit], col_(c)
+    return convert(F.when(c.between(FIRST_SECOND * per_second, LAST_SECOND * per_second + per_second - 1), c))
 
 
 def day_of(c, offset_seconds: int = 0, unit_per_second: int = 1) -> Column:

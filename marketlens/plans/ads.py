@@ -15,7 +15,8 @@ from marketlens.functions.columns import business_day, local_hour, window_label
 from marketlens.operators.caps import cap_daily, cap_overflow_marks
 from marketlens.operators.ranking import top_n
 from marketlens.operators.windows import sliding_aggregate
-from marketlens.sources.tables import read_table
+from marketlens.session import scratch_path
+from marketlens.sources.tables import read_table, table_path
 
 MAX_CLICKS = 100
 CAP_KEYS = ["user_id", "ad_id", "business_day"]
@@ -80,6 +81,17 @@ def ad_clicks_by_province_capped(spark: SparkSession, data_dir: str) -> DataFram
     return counts.select(F.timestamp_seconds("window_end").alias("window_end"), "province", "cnt")
 
 
+def capped_clicks_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passed clicks per province and sliding hour, from a stream over the landed clicks.
+
+    The stream also writes its blacklist warnings, beside the counts.
+    """
+    from marketlens.streaming.jobs import live_province_clicks, start_capped_province_counts
+    root = scratch_path(spark, "province-counts")
+    start_capped_province_counts(spark, table_path(data_dir, "ad_clicks"), root, f"{root}/warnings", f"{root}/checkpoint").awaitTermination()
+    return live_province_clicks(spark, root).table().select(F.timestamp_seconds("window_end").alias("window_end"), "province", "cnt")
+
+
 def raw_ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clicks per province per sliding hour (5-second slide), ends labelled as text."""
     counts = sliding_aggregate(read_table(spark, data_dir, "ad_clicks"), ["province"], "ts", HOUR, 5)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import epoch_to_ts
+
 # Field name and type by position in the comma-separated message.
 FIELDS = (("user_id", "bigint"), ("item_id", "bigint"), ("category_id", "int"), ("behavior", "string"), ("ts", "bigint"))
 
@@ -16,6 +18,7 @@ FIELDS = (("user_id", "bigint"), ("item_id", "bigint"), ("category_id", "int"),
 def decoded_behaviors(messages: DataFrame) -> DataFrame:
     """``partition, offset``, the typed fields and ``reason``, which is null for valid messages.
 
+    A time that no timestamp can show, such as one in microseconds, makes a message invalid.
     ``messages`` has ``partition, offset, value``, from a table or a stream.
     """
     parts = F.split("value", ",", -1)
@@ -26,13 +29,15 @@ def decoded_behaviors(messages: DataFrame) -> DataFrame:
 
     fields = messages.select("partition", "offset", F.coalesce(F.size(parts), F.lit(0)).alias("_n"), *(typed(i, kind).alias(name) for i, (name, kind) in enumerate(FIELDS)))
     missing = F.coalesce(*(F.when(F.col(name).isNull(), F.lit(f"bad_{name}")) for name, kind in FIELDS if kind != "string"))
-    return fields.withColumn("reason", F.when(F.col("_n") < len(FIELDS), F.lit("too_few_fields")).otherwise(missing)).drop("_n")
+    reason = (F.when(F.col("_n") < len(FIELDS), F.lit("too_few_fields"))
+              .otherwise(F.coalesce(missing, F.when(epoch_to_ts("ts").isNull(), F.lit("ts_out_of_range")))))
+    return fields.withColumn("reason", reason).drop("_n")
 
 
 def ingest_behavior_messages(messages: DataFrame) -> DataFrame:
     """Typed behaviour events of the valid messages, each record once however often it was delivered."""
     return (decoded_behaviors(messages).where(F.col("reason").isNull()).dropDuplicates(["partition", "offset"])
-            .withColumn("event_time", F.timestamp_seconds("ts")).drop("ts", "reason"))
+            .withColumn("event_time", epoch_to_ts("ts")).drop("ts", "reason"))
 
 
 def rejected_behavior_messages(messages: DataFrame) -> DataFrame:

@@ -10,18 +10,20 @@ a bounded replay ends with a far-future marker row (see :func:`flush_row`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.access_log import parse_access_log
-from marketlens.functions.columns import business_day
+from marketlens.functions.columns import alert_message, business_day, drop_events, epoch_to_ts
 from marketlens.operators.ranking import top_n
+from marketlens.plans.ads import MAX_CLICKS, WARNING_TEMPLATE
+from marketlens.plans.logins import PAIR_TEMPLATE
 from marketlens.plans.messages import decoded_behaviors
-from marketlens.sources.sinks import route_batches, write_batch
+from marketlens.sources.sinks import route, route_batches, write_batch
 from marketlens.sources.tables import read_kafka_lines, read_table_stream
 from marketlens.streaming.live_windows import LiveWindows
-from marketlens.streaming.processors import (ConsecutiveFailProcessor, DailyCapProcessor, LoginBurstProcessor,
-                                             OrderPayProcessor)
+from marketlens.streaming.processors import (AdjacentMatchProcessor, ConsecutiveFailProcessor, DailyCapProcessor,
+                                             LoginBurstProcessor, OrderPayProcessor, WindowRunProcessor)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FAR_FUTURE = 4_102_444_800  # 2100-01-01, later than any real event
@@ -43,6 +45,8 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool):
 # How far behind its watermark a log's late records run; later ones miss closed windows.
 BEHAVIOR_DELAY = "2 days"
 PAGE_DELAY = "60 seconds"
+MARKETING_DELAY = "2 days"
+DAY_MS = 86_400_000
 
 
 def behavior_message_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -61,8 +65,8 @@ def hot_items_window_counts(spark: SparkSession, source: str | DataFrame, delay:
     are dropped within the watermark.
     """
     raw = read_table_stream(spark, source, "user_behavior", max_files_per_trigger) if isinstance(source, str) else source
-    ev = (raw.where(F.col("ts").isNotNull())
-          .withColumn("event_time", F.timestamp_seconds("ts"))
+    ev = (raw.withColumn("event_time", epoch_to_ts("ts"))
+          .where(F.col("event_time").isNotNull())
           .withWatermark("event_time", delay)
           .dropDuplicatesWithinWatermark(["seq"] if "seq" in raw.columns else ["partition", "offset"]))
     is_view = (F.col("behavior") == "pv") & F.col("item_id").isNotNull()
@@ -103,6 +107,41 @@ def start_hot_pages(spark: SparkSession, source: str, sink: str, checkpoint: str
     return _start(counts, handle, checkpoint, available_now)
 
 
+def marketing_runs_stream(spark: SparkSession, source: str, delay: str = MARKETING_DELAY, size_ms: int = DAY_MS, slide_ms: int = 5000,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming counts of closed windows by channel and behaviour, as runs of windows: ``first_end, last_end, cnt``.
+
+    Events are first counted by pane, in part before they are shuffled, so a channel that has most
+    events sends the stateful step no more rows than any other.
+    """
+    raw = read_table_stream(spark, source, "marketing_events", max_files_per_trigger)
+    events = (raw.withColumn("event_time", epoch_to_ts("ts", "ms")).where(F.col("event_time").isNotNull())
+              .withWatermark("event_time", delay))
+    panes = events.groupBy(F.window("event_time", f"{slide_ms} milliseconds"), "channel", "behavior").agg(F.count("*").alias("cnt"))
+    return (panes.select("channel", "behavior", "cnt", F.unix_millis("window.start").alias("pane"), F.window_time("window").alias("event_time"))
+            .groupBy("channel", "behavior").transformWithStateInPandas(
+                statefulProcessor=WindowRunProcessor(["channel", "behavior"], size_ms, slide_ms),
+                outputStructType="channel string, behavior string, first_end bigint, last_end bigint, cnt bigint",
+                outputMode="Append", timeMode="EventTime"))
+
+
+def start_marketing_by_channel(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = MARKETING_DELAY,
+                               size_ms: int = DAY_MS, slide_ms: int = 5000, available_now: bool = True,
+                               max_files_per_trigger: int | None = None):
+    """Events other than uninstalls by channel and behaviour, for each closed day-long window, every 5 seconds."""
+    use_rocksdb(spark)
+    runs = marketing_runs_stream(spark, source, delay, size_ms, slide_ms, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Uninstalls are dropped only here, as their times move the watermark too.
+        ends = (batch.where(drop_events("behavior", "uninstall"))
+                .withColumn("end", F.explode(F.sequence("first_end", "last_end", F.lit(slide_ms)))))
+        write_batch(ends.select(F.timestamp_millis(F.col("end") - size_ms).alias("window_start"), F.timestamp_millis("end").alias("window_end"),
+                                "channel", "behavior", "cnt"), sink, batch_id)
+
+    return _start(runs, handle, checkpoint, available_now)
+
+
 # --- incremental tables ------------------------------------------------------------------------
 
 def item_views(records: DataFrame) -> DataFrame:
@@ -195,6 +234,30 @@ def start_login_bursts(spark: SparkSession, source: str, sink: str, checkpoint:
     return _start(alerts, lambda b, i: write_batch(b, sink, i), checkpoint, available_now)
 
 
+def match_next_stream(events: DataFrame, key: str, first: Column, second: Column, within: int, delay: str) -> DataFrame:
+    """Pairs of a key's events next to each other in event time, the earlier one ``first`` and the other ``second``.
+
+    ``events`` has ``ts`` in seconds and ``seq``; they are less than ``within`` seconds apart.
+    """
+    is_first, is_second = (F.coalesce(c, F.lit(False)) for c in (first, second))
+    kind = F.when(is_first & is_second, "both").when(is_first, "first").when(is_second, "second").otherwise("none")
+    return _event_stream(events, key, kind, delay).groupBy(key).transformWithStateInPandas(
+        statefulProcessor=AdjacentMatchProcessor(key, within),
+        outputStructType=f"{key} bigint, first_seq bigint, second_seq bigint, first_time bigint, last_time bigint",
+        outputMode="Append", timeMode="EventTime")
+
+
+def start_login_fail_pairs(spark: SparkSession, source: str, sink: str, checkpoint: str, within: int = 2, delay: str = "3 seconds",
+                           available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Alerts for failures directly followed by another failure of the account."""
+    use_rocksdb(spark)
+    raw = read_table_stream(spark, source, "login_events", max_files_per_trigger)
+    is_fail = F.col("event_type") == "fail"
+    pairs = match_next_stream(raw, "user_id", is_fail, is_fail, within, delay)
+    message = alert_message(PAIR_TEMPLATE, "first_time", "last_time").alias("msg")
+    return _start(pairs, lambda batch, batch_id: write_batch(batch.select("*", message), sink, batch_id), checkpoint, available_now)
+
+
 def login_consecutive_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     raw = read_table_stream(spark, source, "login_events", max_files_per_trigger)
     kind = F.when(F.col("event_type") == "fail", F.lit("fail")).otherwise(F.lit("other"))
@@ -212,17 +275,17 @@ def start_login_consecutive(spark: SparkSession, source: str, sink: str, checkpo
     return _start(alerts, lambda b, i: write_batch(b, sink, i), checkpoint, available_now)
 
 
-def capped_clicks_stream(spark: SparkSession, source: str, delay: str = "2 days",
+def capped_clicks_stream(spark: SparkSession, source: str, delay: str | None = "2 days",
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    raw = read_table_stream(spark, source, "ad_clicks", max_files_per_trigger)
-    ev = (raw.withColumn("business_day", business_day("ts"))
-          .withColumn("event_time", F.timestamp_seconds("ts"))
-          .withWatermark("event_time", delay))
+    """Passed clicks and warnings.  Without ``delay`` no click is ever too late, and the counters of all days stay."""
+    ev = read_table_stream(spark, source, "ad_clicks", max_files_per_trigger).withColumn("business_day", business_day("ts"))
+    if delay:
+        ev = ev.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
     return ev.groupBy("user_id", "ad_id", "business_day").transformWithStateInPandas(
-        statefulProcessor=DailyCapProcessor(),
+        statefulProcessor=DailyCapProcessor(expires=bool(delay)),
         outputStructType=("kind string, seq bigint, user_id bigint, ad_id bigint, province string, city string, "
                           "ts bigint, business_day date, click_no bigint"),
-        outputMode="Append", timeMode="EventTime")
+        outputMode="Append", timeMode="EventTime" if delay else "None")
 
 
 def start_capped_clicks(spark: SparkSession, source: str, passed_sink: str, warning_sink: str, checkpoint: str,
@@ -233,3 +296,25 @@ def start_capped_clicks(spark: SparkSession, source: str, passed_sink: str, warn
     out = capped_clicks_stream(spark, source, delay, max_files_per_trigger)
     return _start(out, route_batches({"passed": passed_sink, "warning": warning_sink}, by="kind"),
                   checkpoint, available_now)
+
+
+def live_province_clicks(spark: SparkSession, folder: str) -> LiveWindows:
+    return LiveWindows(spark, folder, "province", "string", 3600, 5)
+
+
+def start_capped_province_counts(spark: SparkSession, source: str, folder: str, warning_sink: str, checkpoint: str, delay: str | None = None,
+                                 available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Count passed clicks by province per sliding hour, and write blacklist warnings to a sink of their own.
+
+    A late click counts in all of its windows; read them with ``live_province_clicks(spark, folder).table()``.
+    """
+    use_rocksdb(spark)
+    live = live_province_clicks(spark, folder)
+    message = F.lit(WARNING_TEMPLATE % MAX_CLICKS).alias("msg")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        route(batch, F.col("kind"), {
+            "passed": lambda clicks: live.merge(clicks, batch_id),
+            "warning": lambda clicks: write_batch(clicks.select("user_id", "ad_id", "business_day", message), warning_sink, batch_id)})
+
+    return _start(capped_clicks_stream(spark, source, delay, max_files_per_trigger), handle, checkpoint, available_now)

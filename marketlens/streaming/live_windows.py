@@ -1,17 +1,25 @@
 """Sliding-window tables and ranking changes that stay right however records arrive.
 
-The only state is the set of counted events, kept by day and batch.  A batch
-first adds the events whose ``seq`` is not there yet, then works the
-days it touched out anew from all events up to this batch.  Since nothing is
-added onto an earlier result, a batch that runs again after a stop, at
-whatever point, writes what it would have written, and a record delivered again in a
-later batch changes nothing.
+A batch first finds which of its events are new: the ``seq`` of counted events are
+kept in blocks, and only the blocks that the batch has numbers in are read.
+It then keeps how many new events each key has in each pane, the stretch of time that windows
+have in common.  Windows are worked out from panes, of the days that the batch touched
+only, so their cost depends on keys and panes and not on the number of events.
+
+Nothing is added onto an earlier result: what a batch keeps lies apart from other batches'
+rows and follows from them and its own records.  So a batch that runs again after a stop, at
+whatever point, writes what it would have written, and a record delivered again in a later
+batch changes nothing.  Now and then a batch also keeps the sums of its days' panes, and
+later batches read these instead of all the small parts.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
+from math import gcd
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +31,14 @@ from marketlens.operators.windows import sliding_aggregate
 from marketlens.sources.sinks import write_batch
 
 DAY = 86_400
+# Numbers in a block of known events, and batches after which panes are summed.
+SEQ_BLOCK = 1 << 20
+SUMMED_BATCHES = 32
 
 
 @dataclass(frozen=True)
 class LiveWindows:
-    """Counts of ``key`` (of SQL type ``key_type``) per sliding window, from events kept under ``folder``."""
+    """Counts of ``key`` (of SQL type ``key_type``) per sliding window of at most a day, from what is kept under ``folder``."""
 
     spark: SparkSession
     folder: str
@@ -36,37 +47,60 @@ class LiveWindows:
     size: int
     slide: int
 
-    def events(self, upto: int) -> DataFrame:
-        """Events of the batches up to ``upto``."""
-        schema = f"seq bigint, {self.key} {self.key_type}, ts bigint, batch_id bigint, day bigint"
+    @property
+    def pane_schema(self) -> str:
+        return f"{self.key} {self.key_type}, pane bigint, cnt bigint, batch_id bigint, day bigint"
+
+    def kept(self, name: str, schema: str) -> DataFrame:
+        """A table under the folder, empty if nothing was written yet."""
         try:
-            kept = self.spark.read.schema(schema).parquet(os.path.join(self.folder, "events"))
+            return self.spark.read.schema(schema).parquet(os.path.join(self.folder, name))
         except AnalysisException as error:
             if "PATH_NOT_FOUND" not in str(error):
                 raise
-            kept = self.spark.createDataFrame([], schema)
-        return kept.where(F.col("batch_id") <= upto)
+            return self.spark.createDataFrame([], schema)
+
+    def keep(self, rows: DataFrame, name: str, batch_id: int, partition: str) -> None:
+        write_batch(rows, os.path.join(self.folder, name), batch_id, [partition])
+
+    def panes(self, days: list[int], upto: int, summed_before: int | None = None) -> DataFrame:
+        """Events by key and pane on ``days``, of the batches up to ``upto``, from the latest sums and what came after them."""
+        summed = self.kept("sums", self.pane_schema).where(F.col("day").isin(days) & (F.col("batch_id") < (upto + 1 if summed_before is None else summed_before)))
+        latest = dict.fromkeys(days, -1) | {r.day: r.last for r in summed.groupBy("day").agg(F.max("batch_id").alias("last")).collect()}
+        of_day = lambda later: reduce(or_, ((F.col("day") == d) & (F.col("batch_id") > b if later else F.col("batch_id") == b) for d, b in latest.items()))
+        parts = self.kept("panes", self.pane_schema).where((F.col("batch_id") <= upto) & of_day(True))
+        return summed.where(of_day(False)).unionByName(parts).groupBy("day", self.key, "pane").agg(F.sum("cnt").alias("cnt"))
 
     def add(self, events: DataFrame, batch_id: int) -> list[int]:
         """Keep the batch's new events (``seq``, key, ``ts``); gives the days of all windows they are in."""
-        batch = events.select("seq", self.key, "ts", floor_div("ts", DAY).alias("day")).dropDuplicates(["seq"]).persist()
+        width = gcd(self.size, self.slide)
+        batch = events.select("seq", self.key, "ts", floor_div("seq", SEQ_BLOCK).alias("block")).dropDuplicates(["seq"])
+        # Numbers run on, so a batch has few blocks.
+        blocks = [r[0] for r in batch.select("block").distinct().collect()]
+        known = self.kept("known", "seq bigint, batch_id bigint, block bigint").where(F.col("block").isin(blocks) & (F.col("batch_id") < batch_id))
+        new = batch.join(known.select("seq"), "seq", "left_anti").persist()
         try:
-            first, last = floor_div("ts", self.slide) + 1, floor_div(F.col("ts") + self.size, self.slide)
+            counted = (new.groupBy(self.key, floor_div("ts", width).alias("pane")).agg(F.count("*").alias("cnt"))
+                       .withColumn("day", floor_div(F.col("pane") * width, DAY)).persist())
+            first, last = floor_div(F.col("pane") * width, self.slide) + 1, floor_div(F.col("pane") * width + self.size, self.slide)
             ends = F.array(*(floor_div(k * self.slide, DAY) for k in (first, last)))
             # A few days for each batch, as a record is at most days late.
-            days = [r[0] for r in batch.select("day").distinct().collect()]
-            touched = [r[0] for r in batch.select(F.explode(ends)).distinct().collect()]
-            known = self.events(batch_id - 1).where(F.col("day").isin(days)).select("seq")
-            write_batch(batch.join(known, "seq", "left_anti"), os.path.join(self.folder, "events"), batch_id, ["day"])
+            touched = counted.select("day", F.explode(ends).alias("end")).distinct().collect()
+            self.keep(new.select("seq", "block"), "known", batch_id, "block")
+            self.keep(counted, "panes", batch_id, "day")
+            counted.unpersist()
         finally:
-            batch.unpersist()
-        return sorted(touched)
+            new.unpersist()
+        if touched and batch_id % SUMMED_BATCHES == SUMMED_BATCHES - 1:
+            self.keep(self.panes(sorted({r.day for r in touched}), batch_id, batch_id), "sums", batch_id, "day")
+        return sorted({r.end for r in touched})
 
     def counts(self, days: list[int], upto: int) -> DataFrame:
         """Key, ``window_end`` and ``cnt`` of all windows that end on ``days``."""
-        near = self.events(upto).where(F.col("day").isin(days + [d - 1 for d in days]))
-        counted = sliding_aggregate(near, [self.key], "ts", self.size, self.slide)
-        return counted.where(floor_div("window_end", DAY).isin(days))
+        near = self.panes(sorted({*days, *(d - 1 for d in days)}), upto)
+        start = F.col("pane") * gcd(self.size, self.slide)
+        counted = sliding_aggregate(near, [self.key], start, self.size, self.slide, {"events": F.col("cnt")})
+        return counted.where(floor_div("window_end", DAY).isin(days)).select(self.key, "window_end", F.col("events").alias("cnt"))
 
     def merge(self, events: DataFrame, batch_id: int) -> None:
         """Bring the table of window counts up to date with a batch."""
@@ -78,13 +112,7 @@ class LiveWindows:
 
     def table(self) -> DataFrame:
         """The table of window counts."""
-        schema = f"{self.key} {self.key_type}, window_end bigint, cnt bigint"
-        try:
-            return self.spark.read.parquet(os.path.join(self.folder, "counts")).drop("end_day").select(self.key, "window_end", "cnt")
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-            return self.spark.createDataFrame([], schema)
+        return self.kept("counts", f"{self.key} {self.key_type}, window_end bigint, cnt bigint, end_day bigint").drop("end_day")
 
     def ranking(self, days: list[int], upto: int, n: int) -> DataFrame:
         ranked = top_n(self.counts(days, upto), ["window_end"], [F.desc("cnt"), F.asc(self.key)], n, "row_num")

@@ -170,6 +170,89 @@ class LoginBurstProcessor(EventOrderProcessor):
         return state, []
 
 
+class AdjacentMatchProcessor(EventOrderProcessor):
+    """Pairs of events directly behind each other, less than ``within`` seconds apart.
+
+    ``kind`` says which places of a pair an event can take: ``first``, ``second``, ``both`` or ``none``.
+    The last event stays in state, so a pair is also found across batches; any event in between breaks it.
+    """
+
+    state_schema = T.StructType(EVENT_FIELDS)
+
+    def __init__(self, key: str, within: int):
+        self.within = within
+        self.output_columns = [key, "first_seq", "second_seq", "first_time", "last_time"]
+
+    def step(self, key, state, ts, seq, kind):
+        out = []
+        if state is not None and state[2] in ("first", "both") and kind in ("second", "both") and ts - state[0] < self.within:
+            out.append(dict(zip(self.output_columns, (key[0], state[1], seq, state[0], ts))))
+        return (ts, seq, kind), out
+
+
+class WindowRunProcessor(StatefulProcessor):
+    """Counts of closed sliding windows from counts of panes, as runs of windows with the same count.
+
+    A pane (``pane``, its start, and ``cnt``) adds its count where the first window that holds it ends,
+    and takes it away behind the last one, so an event costs two changes and not ``size / slide`` copies.  State holds
+    the changes not yet reached by the watermark, at most two for each pane of ``size`` and the delay,
+    and the count up to there.  Emits the key and ``first_end, last_end, cnt``.  All times are milliseconds.
+    """
+
+    def __init__(self, keys: list[str], size: int, slide: int):
+        if size % slide:
+            raise ValueError("the slide must divide the size")
+        self.size, self.slide = size, slide
+        self.output_columns = [*keys, "first_end", "last_end", "cnt"]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        longs = T.ArrayType(T.LongType())
+        self.state = handle.getValueState("runs", T.StructType([
+            T.StructField("since", T.LongType()), T.StructField("level", T.LongType()),
+            T.StructField("ends", longs), T.StructField("changes", longs)]))
+
+    def load(self) -> tuple[int, int, dict[int, int]]:
+        since, level, ends, changes = self.state.get() if self.state.exists() else (0, 0, [], [])
+        return since, level, dict(zip(ends, changes))
+
+    def save(self, since: int, level: int, changes: dict[int, int]) -> None:
+        """Keep what is open, and wait for the next window end at which there is something to count."""
+        ends = sorted(end for end, change in changes.items() if change)
+        if ends or level:
+            self.state.update((since, level, ends, [changes[end] for end in ends]))
+            self.handle.registerTimer(since if level else ends[0])
+        else:
+            self.state.clear()
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        since, level, changes = self.load()
+        for pdf in rows:
+            for pane, cnt in zip(pdf["pane"].tolist(), pdf["cnt"].tolist()):
+                first = pane + self.slide
+                changes[first] = changes.get(first, 0) + cnt
+                changes[first + self.size] = changes.get(first + self.size, 0) - cnt
+        self.save(since, level, changes)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        since, level, changes = self.load()
+        # The first window end that is still open.
+        open_end = timerValues.getCurrentWatermarkInMs() // self.slide * self.slide + self.slide
+        reached = sorted(end for end in changes if end < open_end)
+        out = []
+        for end in [*reached, open_end]:
+            if level and end > since:
+                out.append((*key, since, end - self.slide, level))
+            since, level = end, level + changes.pop(end, 0) if end < open_end else level
+        self.save(since, level, changes)
+        if out:
+            yield pd.DataFrame(out, columns=self.output_columns)
+
+    def close(self) -> None:
+        pass
+
+
 class ConsecutiveFailProcessor(StatefulProcessor):
     """Alert when a failure follows the previous arrival's failure within ``within`` seconds.
 
@@ -213,13 +296,14 @@ class DailyCapProcessor(StatefulProcessor):
     Clicks ``1..max_count`` pass (``kind = 'passed'``), click ``max_count + 1``
     raises the warning (``kind = 'warning'``), later clicks are dropped.  The
     counter is one number per key and is cleared by an event-time timer once
-    the watermark passes the end of the business day.
+    the watermark passes the end of the business day, if the stream has one (``expires``).
     """
 
     output_columns = ["kind", "seq", "user_id", "ad_id", "province", "city", "ts", "business_day", "click_no"]
 
-    def __init__(self, max_count: int = 100, day_offset_seconds: int = 8 * 3600):
+    def __init__(self, max_count: int = 100, day_offset_seconds: int = 8 * 3600, expires: bool = True):
         self.max_count = max_count
+        self.expires = expires
         self.day_offset = day_offset_seconds
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -229,7 +313,7 @@ class DailyCapProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows)).sort_values("seq")
         n = self.count.get()[0] if self.count.exists() else 0
-        if n == 0:
+        if n == 0 and self.expires:
             day = batch["business_day"].iloc[0]
             day_end = (pd.Timestamp(day).value // 10**9 + 86400 - self.day_offset) * 1000
             self.handle.registerTimer(int(day_end))

@@ -47,10 +47,11 @@ def test_messages_are_known_by_partition_and_offset(spark):
     # Invented queue messages, some deliberately unreadable.
     sent = spark.createDataFrame([
         (0, 7, f"1,2,3,pv,{T0}"), (0, 7, f"1,2,3,pv,{T0}"), (1, 7, f"-1,2,3,,{T0},more"), (0, 8, "1,2,3,pv"), (0, 9, f"1,,3,pv,{T0}"),
-        (0, 10, f"1, 2,3,pv,{T0}"), (0, 11, f"1,2,3000000000,pv,{T0}"), (0, 12, None)], "partition int, offset long, value string")
+        (0, 10, f"1, 2,3,pv,{T0}"), (0, 11, f"1,2,3000000000,pv,{T0}"), (0, 12, None), (0, 13, f"1,2,3,pv,{T0}000000")],
+        "partition int, offset long, value string")
     assert rows(messages.ingest_behavior_messages(sent), "partition", "offset", "user_id", "behavior") == [(0, 7, 1, "pv"), (1, 7, -1, "")]
     assert rows(messages.rejected_behavior_messages(sent), "offset", "reason") == [
-        (10, "bad_item_id"), (11, "bad_category_id"), (12, "too_few_fields"), (8, "too_few_fields"), (9, "bad_item_id")]
+        (10, "bad_item_id"), (11, "bad_category_id"), (12, "too_few_fields"), (13, "ts_out_of_range"), (8, "too_few_fields"), (9, "bad_item_id")]
 
 
 def test_a_long_chain_of_accounts_is_one_group(spark):

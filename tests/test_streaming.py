@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.plans import ads, behavior, logins, orders, pages
+from marketlens.plans import ads, behavior, logins, marketing, orders, pages
 from marketlens.streaming import jobs
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
@@ -183,3 +183,58 @@ def test_a_stop_between_keeping_events_and_writing_changes_loses_nothing(spark):
     got = shown.where("n > 0").select(F.timestamp_seconds("window_end").alias("window_end"), F.col("row_num").cast("int").alias("rank"), "item_id", "cnt")
     same(spark, got, behavior.hot_items(spark, SAMPLE))
     assert shown.where("n not in (0, 1)").count() == 0
+
+
+def test_province_counts_and_warnings_equal_batch_after_a_restart(spark):
+    root = fresh()
+    src, folder, warn, ck = (os.path.join(root, name) for name in ("in", "state", "warn", "ck"))
+    path = os.path.join(SAMPLE, "ad_clicks.parquet")
+    n = pq.read_metadata(path).num_rows
+    land_in_files(path, src, parts=1, stop=n // 2)
+    jobs.start_capped_province_counts(spark, src, folder, warn, ck).awaitTermination()
+    land_in_files(path, src, parts=1, start=n // 2)
+    jobs.start_capped_province_counts(spark, src, folder, warn, ck).awaitTermination()
+    got = jobs.live_province_clicks(spark, folder).table()
+    same(spark, got.select(F.timestamp_seconds("window_end").alias("window_end"), "province", "cnt"), ads.ad_clicks_by_province_capped(spark, SAMPLE))
+    warnings = spark.read.parquet(warn).select("user_id", "ad_id", "business_day", "msg")
+    same(spark, warnings, ads.ad_blacklist_warnings(spark, SAMPLE).drop("seq"))
+    assert warnings.count() > 0
+
+
+def test_login_fail_pairs_stream_equals_batch_across_a_restart(spark):
+    root = fresh()
+    src, sink, ck = (os.path.join(root, name) for name in ("in", "out", "ck"))
+    path = os.path.join(SAMPLE, "login_events.parquet")
+    n = pq.read_metadata(path).num_rows
+    land_in_files(path, src, parts=1, stop=n // 2)
+    jobs.start_login_fail_pairs(spark, src, sink, ck, delay="3 days").awaitTermination()
+    land_in_files(path, src, parts=1, start=n // 2)
+    flush(src, "login_events", {"seq": 10**9, "user_id": -1, "ip": None, "event_type": "success", "ts": FAR})
+    jobs.start_login_fail_pairs(spark, src, sink, ck, delay="3 days", max_files_per_trigger=1).awaitTermination()
+    same(spark, spark.read.parquet(sink).drop("batch_id"), logins.login_fail_pairs(spark, SAMPLE))
+
+
+def test_marketing_counts_stream_equals_batch_after_a_restart(spark):
+    root = fresh()
+    src, data, sink, ck = (os.path.join(root, name) for name in ("in", "data", "out", "ck"))
+    # Made-up events: two channels without events for longer than a window, late ones, a null channel, and one out of range.
+    start = 1_772_409_600_000
+    events = [(i, f"u{i}", ("view", "install", "uninstall", None)[i % 4], ("forum", "search", None)[i % 3],
+               start + (i * 7919 % 5_000_000 if i < 150 else 100_000_000 + i * 1000) - (9000 if i % 5 == 0 else 0)) for i in range(200)]
+    columns = dict(zip(("seq", "user_id", "behavior", "channel", "ts"), map(list, zip(*events))))
+    table = pa.table(columns, schema=schema_of("marketing_events"))
+    os.makedirs(data)
+    os.makedirs(src)
+    pq.write_table(table, os.path.join(data, "marketing_events.parquet"))
+    run = lambda: jobs.start_marketing_by_channel(spark, src, sink, ck, delay="2 hours", available_now=True, max_files_per_trigger=1).awaitTermination()
+    pq.write_table(table.slice(0, 120), os.path.join(src, "a.parquet"))
+    run()
+    pq.write_table(table.slice(120), os.path.join(src, "b.parquet"))
+    land_rows(src, "far", {**{c: [None] for c in columns}, "seq": [998], "ts": [2**62]}, table.schema)
+    run()
+    # Later uninstalls close all windows; they are not counted, but move the watermark.
+    for i in range(2):
+        land_rows(src, f"end{i}", {"seq": [999 + i], "user_id": ["x"], "behavior": ["uninstall"], "channel": ["end"], "ts": [start + 10**9 + i]}, table.schema)
+        run()
+    got = spark.read.parquet(sink).drop("batch_id")
+    same(spark, got, marketing.marketing_by_channel(spark, data))
