@@ -29,6 +29,16 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")
 
 
+def in_file_order(df: DataFrame) -> DataFrame:
+    """The rows of a written table (read from Parquet) in the order in which they lie in its files.
+
+    A scan takes files in any order; this one sorts by the number in a file's name and the row's place in the file.
+    """
+    place = [F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long"), F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    placed = df.select("*", F.struct(*(c.alias(f"p{i}") for i, c in enumerate(place))).alias("_place"))
+    return placed.repartitionByRange("_place").sortWithinPartitions("_place").drop("_place")
+
+
 def starts(df: DataFrame, group: list[str], order: str, size: Column, name: str) -> DataFrame:
     """For each ``(group, order)``: the sum of ``size`` over the group's smaller ``order`` values.
 

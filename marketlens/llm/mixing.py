@@ -60,7 +60,7 @@ def block_plan(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 
 def schedule(plan: DataFrame) -> DataFrame:
-    """``slot, source_no, block_no``: the order in which the mix takes the sources' blocks."""
+    """``slot, source_no, block_no, turn``: the order in which the mix takes the sources' blocks, and how often it had taken the block."""
     slots = plan.agg(F.coalesce(F.sum(F.col("takes") + SPARE_SLOTS), F.lit(0))).first()[0]
     before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
     shares = (plan.withColumn("upto", F.sum(F.col("takes") + SPARE_SLOTS).over(before) / F.lit(float(max(slots, 1))))
@@ -74,7 +74,7 @@ def schedule(plan: DataFrame) -> DataFrame:
               .withColumn("point", F.col("slot") * F.lit(GOLDEN) % 1).withColumn("cell", cell(F.col("point"))))
     drawn = points.join(spans, "cell").where("point >= start and point < upto").select("slot", "source_no", "takes", "blocks")
     return (numbered(drawn, ["source_no"], "take", row="slot").where("take < takes")
-            .select("slot", "source_no", (F.col("take") % F.col("blocks")).alias("block_no")))
+            .select("slot", "source_no", (F.col("take") % F.col("blocks")).alias("block_no"), F.floor(F.col("take") / F.col("blocks")).alias("turn")))
 
 
 def placed_documents(docs: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int =
     ``docs`` has ``doc_id, source, text``, and ``row`` is a distinct integer for
     each document, made here if not given.  The first result has a row per
     document: ``row, doc_id, source, size, source_size, target``; the second
-    ``slot, row, first_word, words``: read by slot, and within it by
-    ``start``, it is the mix.
+    ``slot, turn, row, start, first_word, words``: read by slot, and within it by
+    ``start``, it is the mix.  ``turn`` counts the passes over the source.
     """
     counted = saved(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                                 F.xxhash64("doc_id", "text").alias("shuffle"),
@@ -109,26 +109,25 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int =
               .withColumn("from", F.greatest(F.col("start"), F.col("block_no") * F.col("block")))
               .withColumn("words", F.least(end, (F.col("block_no") + 1) * F.col("block")) - F.col("from")))
     spans = (schedule(plan).join(pieces, ["source_no", "block_no"])
-             .select("slot", "row", "start", (F.col("from") - F.col("start")).alias("first_word"), "words"))
+             .select("slot", "turn", "row", "start", (F.col("from") - F.col("start")).alias("first_word"), "words"))
     return named.select("row", "doc_id", "source", "size", "source_size", "target"), spans
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the mix takes, repeats counted."""
+    """How many words of every document the mix takes, repeats counted, and the slot where it first does (null: never)."""
     docs, spans = mix(table(spark, data_dir, "documents"))
-    taken = spans.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = spans.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return docs.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "first_slot")
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """``docs``, each row as often as the mix takes it: the words taken over its size, rounded.
+    """``docs`` in the order of the mix, each row once for every pass over its source that takes at least half of it.
 
-    Only where the mix begins or ends a pass over a source does it take part of a document.
+    Only where the mix ends does it take part of a source's documents.
     """
     rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
     sizes, spans = mix(rows, row=F.col("_row"))
-    copies = (spans.groupBy("row").agg(F.sum("words").alias("taken")).join(sizes, "row")
-              .select(F.col("row").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")))
-    return (rows.join(copies.where("_copies > 0"), "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    passes = spans.groupBy("row", "turn").agg(F.sum("words").alias("taken"), F.min(F.struct("slot", "start")).alias("_place"))
+    copies = passes.join(sizes, "row").where("2 * taken >= size").select(F.col("row").alias("_row"), "_place")
+    return rows.join(copies, "_row").repartitionByRange("_place").sortWithinPartitions("_place").select(*docs.columns)

@@ -159,7 +159,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``pieces`` is saved and has a distinct integer ``piece`` and a ``length`` from 1 to ``capacity``.
 
     Pieces lie in their sequence without gaps from 0; what is left of ``capacity`` is padding.
+    Pieces of the same length take their places in order of ``piece``.
     """
+    if capacity % GRAIN:
+        raise ValueError(f"the capacity must be a multiple of {GRAIN}")
     grains = F.ceil(F.col("length") / GRAIN)
     counts = {r["n"]: r["count"] for r in pieces.groupBy(grains.alias("n")).count().collect()}
     plan = packing_plan(counts, capacity // GRAIN)

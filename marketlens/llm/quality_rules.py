@@ -4,6 +4,9 @@ Every measure is a ratio of counts over the whole text, every rule a lowest and
 a highest value, and all of them become ordinary column expressions of one
 ``select``.  A text without words, null included, fails.  Each row is judged
 alone, so repeated rows, empty tables and other columns have no influence.
+
+Stop words are known for four languages.  Where a column ``lang`` names another one,
+the rule on stop words does not apply; without a name it does.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ SYMBOLS = r"[#*$%&|<>]"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 # Frequent function words of English, German, French and Spanish, in lower case.
 STOP_WORDS = (
     "the of and to in a is that it for on was be as with by this are at from "
@@ -78,17 +82,17 @@ def measures(text: Column) -> Column:
 
 
 def compiled(counts: dict[str, Column], thresholds: dict) -> Column:
-    """True where every rule of the table holds for these counts."""
+    """True where every rule of the table holds for these counts; one on a null count does not apply."""
     held = F.lit(True)
     for counted, per, lowest, highest in thresholds.values():
         ratio = counts[counted] / F.nullif(counts[per], F.lit(0))
-        held = held & F.coalesce(ratio.between(F.lit(lowest if lowest is not None else float("-inf")),
-                                               F.lit(highest if highest is not None else float("inf"))), F.lit(False))
+        held = held & (counts[counted].isNull() | F.coalesce(ratio.between(F.lit(lowest if lowest is not None else float("-inf")),
+                                               F.lit(highest if highest is not None else float("inf"))), F.lit(False)))
     return held
 
 
 def judged(docs: DataFrame, thresholds: dict = THRESHOLDS, name: str = "rules") -> DataFrame:
-    """``docs`` (with ``text``) and the struct ``name``: all counts, ``base_failed`` and ``kept``.
+    """``docs`` (with ``text`` and maybe ``lang``) and the struct ``name``: all counts, ``base_failed`` and ``kept``.
 
     A column that already has this name is replaced.
     """
@@ -96,6 +100,9 @@ def judged(docs: DataFrame, thresholds: dict = THRESHOLDS, name: str = "rules")
     paths = ("of_words.n_words", "of_words.n_stop_words", "of_words.n_repeat_words", "of_lines.n_lines",
              "of_lines.n_dup_lines", "word_chars", "n_symbols")
     by_name = {path.rpartition(".")[2]: F.col(f"{name}.{path}") for path in paths}
+    if "lang" in docs.columns:
+        known = F.coalesce(F.lower("lang").isin(*STOP_WORD_LANGUAGES), F.lit(True))
+        by_name["n_stop_words"] = F.when(known, by_name["n_stop_words"])
     failed = (by_name["n_words"] < LEAST_WORDS) | (100 * by_name["n_repeat_words"] > MOST_REPEATED_PERCENT * by_name["n_words"])
     return counts.withColumn(name, F.struct(
         *(column.alias(count) for count, column in by_name.items()),
@@ -104,6 +111,6 @@ def judged(docs: DataFrame, thresholds: dict = THRESHOLDS, name: str = "rules")
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    return judged(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return judged(table(spark, data_dir, "documents").select("doc_id", "text", "lang")).select(
         "doc_id", *(f"rules.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                            "base_failed", "kept", "n_stop_words", "n_lines")))

@@ -41,8 +41,8 @@ def assign_shards(rows: DataFrame, key: str, shards: int = SHARDS) -> DataFrame:
     names are replaced, all others pass.  Rows with equal keys, null included,
     share a shard; an empty table stays empty.
     """
-    placed = (rows.withColumn("shard", jump_shard(F.col(key), shards))
-              .withColumn("grown_shard", jump_shard(F.col(key), shards + 1)).drop("slot"))
+    # Both at once, as the key may be one of the columns replaced.
+    placed = rows.withColumns({"shard": jump_shard(F.col(key), shards), "grown_shard": jump_shard(F.col(key), shards + 1)}).drop("slot")
     return numbered(saved(placed), ["shard"], "slot")
 
 

@@ -69,6 +69,10 @@ class MergeTable:
         joined = np.array([ids[a + b] for a, b in pairs], np.int32)
         if len(np.unique(joined)) < len(joined):
             raise ValueError("two merges make the same symbol, so merging at once would not be exact")
+        # A pair must not rank before the merges that make its parts, or joining at once would take it too late.
+        made = {symbol: rank for rank, symbol in enumerate(joined.tolist())}
+        if any(made.get(ids[part], -1) >= rank for rank, pair in enumerate(pairs) for part in pair):
+            raise ValueError("a merge comes before those that make its parts")
         self.size = max(ids.values()) + 1
         keys = np.array([ids[a] * self.size + ids[b] for a, b in pairs], np.int64)
         self.ranks = np.argsort(keys).astype(np.int32)

@@ -9,9 +9,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm import mixing, packing, quality_rules, sharding, token_counts
+from marketlens.llm.corpus import in_file_order
+from marketlens.session import scratch_path
 from tests.llm.conftest import ROWS, write_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -57,6 +60,14 @@ def test_a_vocabulary_with_two_ways_to_a_symbol_is_refused():
         token_counts.MergeTable(json.dumps(spec))
 
 
+def test_a_vocabulary_with_merges_out_of_order_is_refused():
+    spec = json.loads(token_counts.vocabulary_text())
+    merges = spec["model"]["merges"]
+    merges.insert(0, merges.pop())
+    with pytest.raises(ValueError):
+        token_counts.MergeTable(json.dumps(spec))
+
+
 def test_packing_keeps_each_token_once_and_leaves_no_gap(spark, documents_dir, tokenizer):
     got = packing.packed_documents(spark, documents_dir).collect()
     want = Counter()
@@ -95,6 +106,20 @@ def test_rules_equal_the_plain_counts(spark, documents_dir):
     assert {1, 2, 10} <= kept and not kept & {3, 4, 5, 6, 8, 9}
 
 
+def test_stop_words_are_asked_of_known_languages_only(spark):
+    # Made-up words without any stop word.
+    text = " ".join(f"kala{i}" for i in range(60))
+    rows = spark.createDataFrame([(1, text, "fi"), (2, text, "en"), (3, text, None), (4, "#" * 60, "fi")], "doc_id int, text string, lang string")
+    assert {r.doc_id: r.rules.kept for r in quality_rules.judged(rows).collect()} == {1: True, 2: False, 3: False, 4: False}
+
+
+def test_the_key_may_be_a_column_that_is_replaced(spark):
+    rows = spark.range(2000).select(F.col("id").alias("shard"), F.col("id").alias("row"))
+    got = sharding.assign_shards(rows, "shard", 7).select("row", "shard", "grown_shard").collect()
+    want = spark.range(2000).select("id", sharding.jump_shard(F.col("id"), 7), sharding.jump_shard(F.col("id"), 8)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     rows = spark.range(20_000).select("id", sharding.jump_shard(sharding.F.col("id"), 7).alias("a"), sharding.jump_shard(sharding.F.col("id"), 8).alias("b")).collect()
     assert all(r.b in (r.a, 7) for r in rows)
@@ -151,6 +176,37 @@ def test_the_schedule_holds_every_source_throughout(spark):
         assert abs(drawn[start:start + 100].count(1) - 30) <= 5
 
 
+def test_a_written_mix_holds_every_source_throughout(spark):
+    # Sources of very different sizes; the mix takes 5, 2 and 1 parts of them.
+    rows = [(i, f"word{i} " * 20, "en", "abc"[(i > 400) + (i > 800)]) for i in range(1200)]
+    docs = spark.read.parquet(f"{write_documents(rows)}/documents.parquet")
+    path = scratch_path(spark, "mix")
+    mixing.mixed(docs).write.parquet(path)
+    order = [r.source for r in in_file_order(spark.read.parquet(path)).select("source", F.monotonically_increasing_id().alias("n")).orderBy("n").collect()]
+    share = {s: n / len(order) for s, n in Counter(order).items()}
+    assert abs(share["a"] - 5 / 8) < 0.02 and abs(share["c"] - 1 / 8) < 0.02
+    for at in range(0, len(order) - 200, 200):
+        part = Counter(order[at:at + 200])
+        assert all(abs(part[s] / 200 - share[s]) < 0.06 for s in share)
+
+
+def test_the_first_slot_follows_the_schedule(spark):
+    rows = [(i, "word " * 16, "en", "ab"[i % 2]) for i in range(600)]
+    docs, spans = mixing.mix(spark.read.parquet(f"{write_documents(rows)}/documents.parquet"))
+    slots = {r.slot: r.source for r in spans.join(docs, "row").select("slot", "source").distinct().collect()}
+    # Golden-ratio points: every source's slots are spread, so no stretch lacks either.
+    drawn = [slots[s] for s in sorted(slots)]
+    upto = Counter()
+    for n, source in enumerate(drawn, 1):
+        upto[source] += 1
+        assert abs(upto["a"] - n * drawn.count("a") / len(drawn)) < 4
+
+
+def test_a_capacity_that_pieces_do_not_fill_is_refused(spark):
+    with pytest.raises(ValueError):
+        packing.pack(spark.createDataFrame([(1, 5)], "piece long, length long"), 100)
+
+
 @pytest.mark.parametrize("job", [token_counts.document_token_counts, packing.packed_documents, quality_rules.document_rules,
                                  sharding.document_shards, mixing.mixed_documents])
 def test_no_documents_give_no_rows(spark, empty_dir, job):
