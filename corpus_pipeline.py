@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import mixing, near_copies, packing, quality_classifier, quality_rules
-from marketlens.llm.corpus import table
+from marketlens.llm.corpus import in_file_order, table
 from marketlens.llm.token_counts import vocabulary_text
 from marketlens.session import scratch_path
 
@@ -34,13 +34,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them, and in its order."""
     return mixing.mixed(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces of the documents with their places in training sequences."""
-    return packing.packed(docs, vocabulary_text())
+    """Token pieces of the documents with their places in training sequences, filled in the order of the mix."""
+    return packing.packed(in_file_order(docs), vocabulary_text())
 
 
 STAGES = [
