@@ -41,8 +41,10 @@ def assign_shards(rows: DataFrame, key: str, shards: int = SHARDS) -> DataFrame:
     names are replaced, all others pass.  Rows with equal keys, null included,
     share a shard; an empty table stays empty.
     """
-    # Both at once, as the key may be one of the columns replaced.
-    placed = rows.withColumns({"shard": jump_shard(F.col(key), shards), "grown_shard": jump_shard(F.col(key), shards + 1)}).drop("slot")
+    # The key may be one of the columns replaced.
+    keyed = rows.withColumn("_key", F.col(key))
+    placed = (keyed.withColumn("shard", jump_shard(F.col("_key"), shards))
+              .withColumn("grown_shard", jump_shard(F.col("_key"), shards + 1)).drop("slot", "_key"))
     return numbered(saved(placed), ["shard"], "slot")
 
 
