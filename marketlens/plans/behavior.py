@@ -97,22 +97,23 @@ def hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
                          "category_id", "cnt")
 
 
-# The ranking expressed in SQL over a registered view of parsed events with an
-# event-time column; `{view}` is the view name.
+# The ranking expressed in SQL over window counts: a view, or the query below in brackets.
 HOT_ITEMS_RANKING_SQL = """
 SELECT item_id, window_end, cnt, row_num
 FROM (
   SELECT item_id, window_end, cnt,
          ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS row_num
-  FROM (
+  FROM {counts}
+) ranked
+WHERE row_num <= 5
+"""
+# Window counts over a registered view of parsed events with an event-time column.
+ITEM_COUNTS_SQL = """(
     SELECT item_id, window.end AS window_end, COUNT(*) AS cnt
     FROM {view}
     WHERE behavior = 'pv'
     GROUP BY item_id, window(event_time, '1 hour', '5 minutes')
-  ) counts
-) ranked
-WHERE row_num <= 5
-"""
+  )"""
 
 
 def register_events(df: DataFrame, name: str, columns: list[str], ts: str = "ts",
@@ -128,13 +129,19 @@ def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     views = page_views(spark, data_dir, "behavior")
     view = register_events(views, f"behavior_events_{uuid.uuid4().hex[:8]}",
                            ["item_id", "behavior"])
-    ranked = spark.sql(HOT_ITEMS_RANKING_SQL.format(view=view))
+    ranked = spark.sql(HOT_ITEMS_RANKING_SQL.format(counts=ITEM_COUNTS_SQL.format(view=view)))
+    # The query is resolved by now and no longer needs the name.
+    spark.catalog.dropTempView(view)
     return ranked.select("item_id", "window_end", "cnt", F.col("row_num").cast("bigint"))
 
 
 def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One printable leaderboard per window for the top five items."""
-    ranked = ranked_hot_items(spark, data_dir)
+    return item_leaderboards(ranked_hot_items(spark, data_dir))
+
+
+def item_leaderboards(ranked: DataFrame) -> DataFrame:
+    """``window_end, report`` from ranked items with ``window_end`` in epoch seconds."""
     line = F.concat(F.lit("NO"), F.col("rank").cast("string"), F.lit(": \t"),
                     F.lit(ITEM_LABEL), F.col("item_id").cast("string"), F.lit("\t"),
                     F.lit(HEAT_LABEL), F.col("cnt").cast("string"), F.lit("\n"))

@@ -12,14 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.access_log import parse_access_log
 from marketlens.functions.columns import alert_message, business_day, drop_events, epoch_to_ts
 from marketlens.operators.ranking import top_n
 from marketlens.plans.ads import MAX_CLICKS, WARNING_TEMPLATE
+from marketlens.plans.behavior import HOT_ITEMS_RANKING_SQL, item_leaderboards
 from marketlens.plans.logins import PAIR_TEMPLATE
 from marketlens.plans.messages import decoded_behaviors
-from marketlens.sources.sinks import route, route_batches, write_batch
+from marketlens.sources.sinks import route, route_batches, write_batch, write_results
 from marketlens.sources.tables import read_kafka_lines, read_table_stream
 from marketlens.streaming.live_windows import LiveWindows
 from marketlens.streaming.processors import (AdjacentMatchProcessor, ConsecutiveFailProcessor, DailyCapProcessor,
@@ -40,6 +42,14 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool):
     return writer.start()
 
 
+def late_rows(query: StreamingQuery) -> int:
+    """How many rows came too late for the query's watermark and were dropped, over the progress reports that Spark keeps.
+
+    A count by window drops rows that were counted in part already; one row may then stand for several events.
+    """
+    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
+
+
 # --- windowed rankings -------------------------------------------------------------------------
 
 # How far behind its watermark a log's late records run; later ones miss closed windows.
@@ -90,6 +100,37 @@ def start_hot_items(spark: SparkSession, source: str | DataFrame, sink: str, che
     return _start(counts, handle, checkpoint, available_now)
 
 
+def start_hot_items_sql(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str, delay: str = BEHAVIOR_DELAY,
+                        available_now: bool = True, max_files_per_trigger: int | None = None):
+    """The hot items by the SQL ranking, run on the window counts that each batch closes."""
+    counts = hot_items_window_counts(spark, source, delay, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.where("cnt > 0").select("item_id", F.col("window.end").alias("window_end"), "cnt")
+        # Spark names the view for the time of this call only.
+        write_batch(batch.sparkSession.sql(HOT_ITEMS_RANKING_SQL, counts=closed), sink, batch_id)
+
+    return _start(counts, handle, checkpoint, available_now)
+
+
+def start_hot_items_report(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str, delay: str = BEHAVIOR_DELAY,
+                           available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Printable leaderboards as text files that, taken by name, read in order of windows.
+
+    All counts of a window come with the batch that closes it, and later windows
+    come with later batches, so a report is written when all earlier ones are.  A batch closes
+    few windows, whatever the number of events, so one task writes its reports.
+    """
+    counts = hot_items_window_counts(spark, source, delay, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        reports = item_leaderboards(rank_closed_windows(batch).withColumn("window_end", F.unix_seconds("window_end")))
+        write_results(reports.repartition(1).sortWithinPartitions("window_end").select("report"), f"{sink}/batch={batch_id:012d}",
+                      format="text", mode="overwrite")
+
+    return _start(counts, handle, checkpoint, available_now)
+
+
 def start_hot_pages(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = PAGE_DELAY,
                     available_now: bool = True, max_files_per_trigger: int | None = None):
     """The three most requested URLs of each closed 10-minute window, every 5 seconds."""

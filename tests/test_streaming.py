@@ -238,3 +238,61 @@ def test_marketing_counts_stream_equals_batch_after_a_restart(spark):
         run()
     got = spark.read.parquet(sink).drop("batch_id")
     same(spark, got, marketing.marketing_by_channel(spark, data))
+
+
+def short_log(root):
+    """A made-up hour of views: the folder to land files in, one that holds the table, and the table."""
+    src, data = os.path.join(root, "in"), os.path.join(root, "data")
+    os.makedirs(src)
+    os.makedirs(data)
+    start = 1_772_409_600
+    rows = [(i, i % 50, i * i % 13, 1, "cart" if i % 9 == 0 else "pv", start + i * 4) for i in range(900)]
+    table = pa.table(dict(zip(("seq", "user_id", "item_id", "category_id", "behavior", "ts"), map(list, zip(*rows)))), schema=schema_of("user_behavior"))
+    pq.write_table(table, os.path.join(data, "user_behavior.parquet"))
+    return src, data, table
+
+
+def end_of_log(src, i):
+    land_rows(src, f"end{i}", {"seq": [10**9 + i], "user_id": [1], "item_id": [1], "category_id": [1], "behavior": ["cart"], "ts": [FAR + i]},
+              schema_of("user_behavior"))
+
+
+def test_sql_ranking_and_reports_of_a_stream_after_a_restart(spark):
+    root = fresh()
+    src, data, table = short_log(root)
+    sink = {name: os.path.join(root, name) for name in ("ranked", "reports", "ck1", "ck2")}
+    views = {t.name for t in spark.catalog.listTables()}
+
+    def run():
+        jobs.start_hot_items_sql(spark, src, sink["ranked"], sink["ck1"], delay="10 seconds").awaitTermination()
+        jobs.start_hot_items_report(spark, src, sink["reports"], sink["ck2"], delay="10 seconds").awaitTermination()
+
+    pq.write_table(table.slice(0, 500), os.path.join(src, "a.parquet"))
+    run()
+    pq.write_table(table.slice(500), os.path.join(src, "b.parquet"))
+    run()
+    end_of_log(src, 0)
+    run()
+    got = spark.read.parquet(sink["ranked"]).select("item_id", "window_end", "cnt", F.col("row_num").cast("bigint"))
+    same(spark, got, behavior.hot_items_sql(spark, data))
+    assert {t.name for t in spark.catalog.listTables()} == views
+    files = sorted(os.path.join(folder, f) for folder, _, names in os.walk(sink["reports"]) for f in names if f.startswith("part-"))
+    text = "".join(open(f, encoding="utf-8").read() for f in files)
+    want = [r.report for r in behavior.hot_items_report(spark, data).orderBy("window_end").collect()]
+    assert text == "".join(report + "\n" for report in want) and len([f for f in files if os.path.getsize(f)]) > 1
+
+
+def test_rows_behind_the_watermark_are_counted(spark):
+    root = fresh()
+    src, _, table = short_log(root)
+    sink, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    run = lambda: jobs.start_hot_items(spark, src, sink, ck, delay="10 seconds")
+    pq.write_table(table.slice(0, 800), os.path.join(src, "a.parquet"))
+    end_of_log(src, 0)
+    first = run()
+    first.awaitTermination()
+    assert jobs.late_rows(first) == 0
+    pq.write_table(table.slice(800, 70), os.path.join(src, "late.parquet"))
+    second = run()
+    second.awaitTermination()
+    assert jobs.late_rows(second) == 70
