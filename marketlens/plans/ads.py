@@ -16,7 +16,7 @@ from marketlens.operators.caps import cap_daily, cap_overflow_marks
 from marketlens.operators.ranking import top_n
 from marketlens.operators.windows import sliding_aggregate
 from marketlens.session import scratch_path
-from marketlens.sources.tables import read_table, table_path
+from marketlens.sources.tables import read_table, stream_path
 
 MAX_CLICKS = 100
 CAP_KEYS = ["user_id", "ad_id", "business_day"]
@@ -88,7 +88,7 @@ def capped_clicks_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """
     from marketlens.streaming.jobs import live_province_clicks, start_capped_province_counts
     root = scratch_path(spark, "province-counts")
-    start_capped_province_counts(spark, table_path(data_dir, "ad_clicks"), root, f"{root}/warnings", f"{root}/checkpoint").awaitTermination()
+    start_capped_province_counts(spark, stream_path(data_dir, "ad_clicks"), root, f"{root}/warnings", f"{root}/checkpoint").awaitTermination()
     return live_province_clicks(spark, root).table().select(F.timestamp_seconds("window_end").alias("window_end"), "province", "cnt")
 
 

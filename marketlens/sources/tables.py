@@ -79,6 +79,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A landed table as the source of a stream, which takes a single file only where a pattern finds it."""
+    return f"{table_path(data_dir, name)}*"
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of landed Parquet files for ``name`` as a stream."""

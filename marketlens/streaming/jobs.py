@@ -343,19 +343,37 @@ def live_province_clicks(spark: SparkSession, folder: str) -> LiveWindows:
     return LiveWindows(spark, folder, "province", "string", 3600, 5)
 
 
-def start_capped_province_counts(spark: SparkSession, source: str, folder: str, warning_sink: str, checkpoint: str, delay: str | None = None,
+def capped_batch(live: LiveWindows, clicks: DataFrame, batch_id: int, max_count: int = MAX_CLICKS) -> DataFrame:
+    """A batch's clicks up to the first one over the cap, with ``click_no``, given the clicks of earlier batches.
+
+    The batch's own clicks by user, ad and day are kept under the folder, apart from other batches', so it can run again.
+    """
+    keys = ["user_id", "ad_id", "business_day"]
+    days = [r[0] for r in clicks.select("business_day").distinct().collect()]
+    kept = live.kept("clicks", "user_id bigint, ad_id bigint, n bigint, batch_id bigint, business_day date")
+    earlier = kept.where(F.col("business_day").isin(days) & (F.col("batch_id") < batch_id)).groupBy(*keys).agg(F.sum("n").alias("before"))
+    live.keep(clicks.groupBy(*keys).agg(F.count("*").alias("n")), "clicks", batch_id, "business_day")
+    # No more clicks than these can matter, so a busy user's others stay where they were read.
+    first = top_n(clicks, keys, [F.asc("seq")], max_count + 1, "place")
+    numbered = first.join(earlier, keys, "left").withColumn("click_no", F.col("place") + F.coalesce("before", F.lit(0)))
+    return numbered.where(F.col("click_no") <= max_count + 1).drop("place", "before")
+
+
+def start_capped_province_counts(spark: SparkSession, source: str, folder: str, warning_sink: str, checkpoint: str,
                                  available_now: bool = True, max_files_per_trigger: int | None = None):
     """Count passed clicks by province per sliding hour, and write blacklist warnings to a sink of their own.
 
-    A late click counts in all of its windows; read them with ``live_province_clicks(spark, folder).table()``.
+    No click is ever too late, and it counts in all of its windows; read them with ``live_province_clicks(spark, folder).table()``.
     """
-    use_rocksdb(spark)
     live = live_province_clicks(spark, folder)
     message = F.lit(WARNING_TEMPLATE % MAX_CLICKS).alias("msg")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        route(batch, F.col("kind"), {
-            "passed": lambda clicks: live.merge(clicks, batch_id),
-            "warning": lambda clicks: write_batch(clicks.select("user_id", "ad_id", "business_day", message), warning_sink, batch_id)})
-
-    return _start(capped_clicks_stream(spark, source, delay, max_files_per_trigger), handle, checkpoint, available_now)
+        clicks = batch.withColumn("business_day", business_day("ts")).persist()
+        kind = F.when(F.col("click_no") <= MAX_CLICKS, "passed").otherwise("warning")
+        route(capped_batch(live, clicks, batch_id), kind, {
+            "passed": lambda rows: live.merge(rows, batch_id),
+            "warning": lambda rows: write_batch(rows.select("user_id", "ad_id", "business_day", message), warning_sink, batch_id)})
+        clicks.unpersist()
+
+    return _start(read_table_stream(spark, source, "ad_clicks", max_files_per_trigger), handle, checkpoint, available_now)

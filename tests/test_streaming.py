@@ -199,6 +199,8 @@ def test_province_counts_and_warnings_equal_batch_after_a_restart(spark):
     warnings = spark.read.parquet(warn).select("user_id", "ad_id", "business_day", "msg")
     same(spark, warnings, ads.ad_blacklist_warnings(spark, SAMPLE).drop("seq"))
     assert warnings.count() > 0
+    # The job over the landed table, which is a single file.
+    same(spark, ads.capped_clicks_stream_counts(spark, SAMPLE), ads.ad_clicks_by_province_capped(spark, SAMPLE))
 
 
 def test_login_fail_pairs_stream_equals_batch_across_a_restart(spark):
