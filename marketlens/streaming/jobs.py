@@ -10,6 +10,10 @@ a bounded replay ends with a far-future marker row (see :func:`flush_row`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -131,21 +135,46 @@ def start_hot_items_report(spark: SparkSession, source: str | DataFrame, sink: s
     return _start(counts, handle, checkpoint, available_now)
 
 
-def start_hot_pages(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = PAGE_DELAY,
-                    available_now: bool = True, max_files_per_trigger: int | None = None):
-    """The three most requested URLs of each closed 10-minute window, every 5 seconds."""
+def page_runs_stream(spark: SparkSession, source: str, delay: str = PAGE_DELAY, size_ms: int = 600_000, slide_ms: int = 5000,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming GET requests by URL and closed window, as runs of windows: ``first_end, last_end, cnt``.
+
+    Each task adds up its requests by URL and pane before they are shuffled, so a URL that has most requests
+    sends few rows.  Other requests count nothing, but their times move the watermark.
+    """
     lines = read_table_stream(spark, source, "access_log", max_files_per_trigger)
     requests = (parse_access_log(lines).where(F.col("reason").isNull())
                 .withColumn("event_time", F.timestamp_seconds("event_ts")).withWatermark("event_time", delay))
-    is_get = F.col("method") == "GET"
-    counts = requests.groupBy(F.window("event_time", "10 minutes", "5 seconds"), "url").agg(F.count_if(is_get).alias("cnt"))
+    time = F.col("event_ts") * 1000
+
+    def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gets = pa.Table.from_batches([batch]).filter(pc.field("is_get"))
+            counts = gets.group_by(["url", "pane"]).aggregate([([], "count_all")])
+            yield from counts.select(["url", "pane", "count_all"]).rename_columns(["url", "pane", "cnt"]).to_batches()
+
+    panes = requests.select("url", (time - F.pmod(time, F.lit(slide_ms))).alias("pane"), (F.col("method") == "GET").alias("is_get"))
+    return (panes.mapInArrow(added_up, "url string, pane bigint, cnt bigint")
+            .groupBy("url").transformWithStateInPandas(
+                statefulProcessor=WindowRunProcessor(["url"], size_ms, slide_ms, closed_panes=False),
+                outputStructType="url string, first_end bigint, last_end bigint, cnt bigint",
+                outputMode="Append", timeMode="EventTime"))
+
+
+def start_hot_pages(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = PAGE_DELAY,
+                    available_now: bool = True, max_files_per_trigger: int | None = None):
+    """The three most requested URLs of each closed 10-minute window, every 5 seconds."""
+    use_rocksdb(spark)
+    slide_ms = 5000
+    runs = page_runs_stream(spark, source, delay, slide_ms=slide_ms, max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.where("cnt > 0").select(F.col("window.end").alias("window_end"), "url", "cnt")
-        ranked = top_n(closed, ["window_end"], [F.desc("cnt"), F.asc("url")], 3)
+        # All counts of a window come in the batch whose watermark passes its end.
+        ends = batch.select("url", "cnt", F.explode(F.sequence("first_end", "last_end", F.lit(slide_ms))).alias("end"))
+        ranked = top_n(ends.withColumn("window_end", F.timestamp_millis("end")), ["window_end"], [F.desc("cnt"), F.asc("url")], 3)
         write_batch(ranked.select("window_end", "rank", "url", "cnt"), sink, batch_id)
 
-    return _start(counts, handle, checkpoint, available_now)
+    return _start(runs, handle, checkpoint, available_now)
 
 
 def marketing_runs_stream(spark: SparkSession, source: str, delay: str = MARKETING_DELAY, size_ms: int = DAY_MS, slide_ms: int = 5000,

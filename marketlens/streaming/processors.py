@@ -197,12 +197,15 @@ class WindowRunProcessor(StatefulProcessor):
     and takes it away behind the last one, so an event costs two changes and not ``size / slide`` copies.  State holds
     the changes not yet reached by the watermark, at most two for each pane of ``size`` and the delay,
     and the count up to there.  Emits the key and ``first_end, last_end, cnt``.  All times are milliseconds.
+
+    With ``closed_panes`` each pane comes once, when the watermark has passed it.  Otherwise its count comes in
+    parts, at any time, and a late part counts in those of its windows that the watermark has not passed.
     """
 
-    def __init__(self, keys: list[str], size: int, slide: int):
+    def __init__(self, keys: list[str], size: int, slide: int, closed_panes: bool = True):
         if size % slide:
             raise ValueError("the slide must divide the size")
-        self.size, self.slide = size, slide
+        self.size, self.slide, self.closed_panes = size, slide, closed_panes
         self.output_columns = [*keys, "first_end", "last_end", "cnt"]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -225,20 +228,26 @@ class WindowRunProcessor(StatefulProcessor):
         else:
             self.state.clear()
 
+    def open_end(self, timerValues) -> int:
+        """The end of the first window that the watermark has not passed."""
+        return timerValues.getCurrentWatermarkInMs() // self.slide * self.slide + self.slide
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         since, level, changes = self.load()
         for pdf in rows:
             for pane, cnt in zip(pdf["pane"].tolist(), pdf["cnt"].tolist()):
-                first = pane + self.slide
-                changes[first] = changes.get(first, 0) + cnt
-                changes[first + self.size] = changes.get(first + self.size, 0) - cnt
+                first, behind = pane + self.slide, pane + self.slide + self.size
+                if not self.closed_panes:
+                    first = max(first, self.open_end(timerValues))
+                if first < behind:
+                    changes[first] = changes.get(first, 0) + cnt
+                    changes[behind] = changes.get(behind, 0) - cnt
         self.save(since, level, changes)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         since, level, changes = self.load()
-        # The first window end that is still open.
-        open_end = timerValues.getCurrentWatermarkInMs() // self.slide * self.slide + self.slide
+        open_end = self.open_end(timerValues)
         reached = sorted(end for end in changes if end < open_end)
         out = []
         for end in [*reached, open_end]:

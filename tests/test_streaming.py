@@ -172,6 +172,25 @@ def test_hot_pages_stream_equals_batch_after_a_restart(spark):
     same(spark, got, pages.hot_pages(spark, data))
 
 
+def test_a_late_request_counts_in_the_windows_still_open(spark):
+    root = fresh()
+    src, sink, checkpoint = (os.path.join(root, name) for name in ("in", "out", "ck"))
+    os.makedirs(src)
+    # Made-up requests: /late is asked for at 10:00:02, but arrives when the watermark stands at 10:04:00.
+    arrivals = ["10:05:00 +0000 GET /now", "10:05:01 +0000 GET /now", "10:00:02 +0000 GET /late", "09:50:00 +0000 GET /gone",
+                "23:00:00 +0000 POST /end", "23:00:01 +0000 POST /end"]
+    for i, request in enumerate(arrivals):
+        line = {"seq": [i], "line": [f"10.0.0.1 - - 02/03/2026:{request}"]}
+        pq.write_table(pa.table(line), os.path.join(src, f"{i}.parquet"))
+    jobs.start_hot_pages(spark, src, sink, checkpoint, max_files_per_trigger=1).awaitTermination()
+    got = {}
+    for r in spark.read.parquet(sink).selectExpr("url", "unix_seconds(window_end) AS end", "cnt").collect():
+        got.setdefault(r.url, []).append(r.end)
+    ten = 1_772_445_600
+    assert {url: (min(ends) - ten, max(ends) - ten, len(ends)) for url, ends in got.items()} == {
+        "/now": (305, 900, 120), "/late": (245, 600, 72)}
+
+
 def test_a_stop_between_keeping_events_and_writing_changes_loses_nothing(spark):
     root = fresh()
     live, sink = jobs.live_item_views(spark, os.path.join(root, "state")), os.path.join(root, "changes")
