@@ -10,7 +10,8 @@ bytes of each pair are tallied, pairs below the guaranteed number dropped, and
 the rest verified by their bit distance.
 
 Equal fingerprints are compared once, and a list gives only the links that
-connect its members, at most one per member, not all pairs.
+connect its members, at most one per member, not all pairs.  A crowded list is
+compared in parts that share a fourth byte, which gives at most five.
 
 Defined cases: texts without words, null included, have fingerprint zero and
 are linked like any other; repeated rows are copies of each other; an empty
@@ -35,6 +36,8 @@ SHINGLE_WORDS = 4
 MOST_BITS = 4
 HASH_SEED = 42
 BYTES = 8
+# Longer lists are split by a fourth positional byte.
+CROWDED = 1024
 
 
 def position_triples() -> list[tuple[int, int, int]]:
@@ -99,6 +102,24 @@ def connecting_links(prints: np.ndarray, most_bits: int) -> list[tuple[int, int]
     return links
 
 
+def list_links(prints: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
+    """The connecting links of one list of the index, whose members share three positional bytes.
+
+    Near ones share a fourth, so they meet in one of the parts of a crowded list.
+    """
+    places = prints.view(np.uint8).reshape(-1, BYTES)
+    open_places = np.flatnonzero((places != places[0]).any(axis=0))
+    # With fewer open places all members share four bytes already.
+    if len(prints) <= CROWDED or len(open_places) < BYTES - 3:
+        return connecting_links(prints, most_bits)
+    links = []
+    for place in open_places:
+        order = np.argsort(places[:, place], kind="stable")
+        for part in np.split(prints[order], np.flatnonzero(np.diff(places[order, place])) + 1):
+            links += connecting_links(part, most_bits)
+    return links
+
+
 def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """``a, b``: links between the distinct values of ``fingerprint`` that connect all near ones."""
     if not 0 <= most_bits <= 4:
@@ -123,7 +144,7 @@ def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
     def batch_links(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         ends = np.flatnonzero(np.diff(rows[0], append=-1))
         first = np.r_[0, ends[:-1] + 1]
-        links = [x for a, b in zip(first[ends > first], ends[ends > first] + 1) for x in connecting_links(rows[1, a:b], most_bits)]
+        links = [x for a, b in zip(first[ends > first], ends[ends > first] + 1) for x in list_links(rows[1, a:b], most_bits)]
         a, b = zip(*links) if links else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 

@@ -74,3 +74,13 @@ def test_links_connect_what_all_pairs_would():
 def test_more_bits_than_the_index_finds_are_refused(spark):
     with pytest.raises(ValueError):
         near_copies.fingerprint_links(spark.createDataFrame([(1,)], "fingerprint long"), 5)
+
+
+def test_a_crowded_list_is_compared_in_parts_and_loses_no_link():
+    rng = np.random.default_rng(3)
+    # Unrelated fingerprints that share three bytes, each with a partner four bits away.
+    prints = np.unique(rng.integers(0, 1 << 40, 3000))
+    flips = np.array([sum(1 << int(b) for b in 8 * rng.permutation(5)[:4] + rng.integers(0, 8, 4)) for _ in prints])
+    links = near_copies.list_links(np.unique(np.r_[prints, prints ^ flips]), 4)
+    assert {(min(a, b), max(a, b)) for a, b in links} >= {(min(a, b), max(a, b)) for a, b in zip(prints.tolist(), (prints ^ flips).tolist())}
+    assert all((a ^ b).bit_count() <= 4 for a, b in links)
