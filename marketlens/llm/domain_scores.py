@@ -2,15 +2,19 @@
 
 Both models are n-gram models over the same vocabulary, the 256 bytes, with the
 same order and smoothing; the target model counts the target texts only, the
-background model all texts.  A byte's loss under the background model minus its
+background model all texts, scaled down to the size of the target.  A byte's loss under the background model minus its
 loss under the target model tells how typical it is of the target, and the mean
 over a text is its score (Moore and Lewis, "Intelligent Selection of Language
 Model Training Data", 2010).
 
+Both models leave out the n-grams of the text that they score, so a target text
+has no advantage over an equally good one outside the target.
+
 Counts cover every text.  They grow with the corpus, so no task holds them all:
-texts lie in blocks, each block receives the loss differences of its own n-grams,
+texts lie in blocks of about ``BLOCK_BYTES``, each block receives the counts of its own n-grams,
 and no others.  Defined cases: null and empty texts score 0; repeated rows count
-and are scored each; without target texts all scores are 0; an empty table gives an empty result.
+and are scored each, and a row leaves out only itself, not its copies; without
+target texts all scores are 0; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +37,7 @@ from marketlens.session import scratch_path
 ORDER = 5
 # An unseen continuation is as likely as under the bytes' own frequencies, weighed like this many sightings.
 PRIOR = 16.0
-BLOCK_BITS = 12
+BLOCK_BYTES = 32 << 20
 BATCH_BYTES = 4 << 20
 EDGE = b"\n"
 
@@ -84,31 +90,57 @@ def counted(blocks: DataFrame, order: int) -> DataFrame:
     return blocks.select("block", "text", "is_target").mapInArrow(count, "block long, gram long, background long, target long")
 
 
-def loss_differences(counts: DataFrame) -> DataFrame:
-    """``gram, difference``: the n-gram's loss under the background model minus that under the target model."""
-    model = counts.groupBy("gram").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-    last = F.col("gram").bitwiseAND(255)
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ``block``: neighbouring texts of about ``BLOCK_BYTES`` together, or one longer text."""
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, filled = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            upto = filled + np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+            filled = int(upto[-1]) if len(upto) else filled
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + upto // BLOCK_BYTES)], names=[*batch.schema.names, "block"])
+
+    return docs.mapInArrow(dealt, docs.withColumn("block", F.lit(0).cast("long")).schema)
+
+
+def byte_shares(model: DataFrame) -> dict[str, np.ndarray]:
+    """How often each byte occurs in the background and in the target."""
+    shares = {name: np.zeros(256) for name in ("background", "target")}
     # At most 256 rows, one for each byte.
-    single = {r["byte"]: r for r in model.groupBy(last.alias("byte")).agg(
-        F.sum("background").alias("background"), F.sum("target").alias("target")).collect()}
-    every = {name: sum(r[name] for r in single.values()) for name in ("background", "target")}
-    if not every["target"]:
-        return model.select("gram", F.lit(0.0).alias("difference"))
+    for row in model.groupBy(F.col("gram").bitwiseAND(255).alias("byte")).agg(*(F.sum(name).alias(name) for name in shares)).collect():
+        for name in shares:
+            shares[name][row["byte"]] = row[name]
+    return shares
 
-    def frequency(name: str) -> Column:
-        # One more sighting of each byte, so none is impossible.
-        shares = [((single[b][name] if b in single else 0) + 1) / (every[name] + 256) for b in range(256)]
-        return F.element_at(F.array(*map(F.lit, shares)), last.cast("int") + 1)
 
-    context = F.shiftright("gram", 8)
-    contexts = model.groupBy(context.alias("context")).agg(F.sum("background").alias("all_background"), F.sum("target").alias("all_target"))
-    chance = lambda name: (F.col(name) + PRIOR * frequency(name)) / (F.col(f"all_{name}") + PRIOR)
-    return (model.withColumn("context", context).join(contexts, "context")
-            .select("gram", (F.log(chance("target")) - F.log(chance("background"))).alias("difference")))
+def text_scores(codes: np.ndarray, sizes: np.ndarray, of_target: np.ndarray, grams: pd.DataFrame, single: dict[str, np.ndarray],
+                order: int) -> np.ndarray:
+    """The mean loss difference of each text, given the counts of its n-grams in all texts (``grams``, sorted by ``gram``).
+
+    ``single`` holds the counts of single bytes, which smooth the others and are the same for all texts.
+    """
+    # Texts in the high bits: sorted, a text's n-grams lie together, and those of one context too.
+    own = np.sort(codes | np.repeat(np.arange(len(sizes)) << 8 * order, sizes))
+    first = np.flatnonzero(np.diff(own, prepend=-1))
+    times, own = np.diff(first, append=len(own)), own[first]
+    opens = np.flatnonzero(np.diff(own >> 8, prepend=-1))
+    in_context = np.repeat(np.add.reduceat(times, opens), np.diff(opens, append=len(own))) if len(own) else times
+    text, at = own >> 8 * order, np.searchsorted(grams["gram"].to_numpy(), own & ((1 << 8 * order) - 1))
+    loss = {}
+    for name, counts in single.items():
+        counted = of_target[text] if name == "target" else 1
+        # As many sightings as the target has, whatever the size of the background.
+        scale = single["target"].sum() / counts.sum()
+        share = ((counts * scale + 1) / (single["target"].sum() + 256))[own & 255]
+        seen = (grams[name].to_numpy()[at] - times * counted) * scale
+        contexts = (grams[f"all_{name}"].to_numpy()[at] - in_context * counted) * scale
+        loss[name] = -np.log((seen + PRIOR * share) / (contexts + PRIOR))
+    return np.bincount(text, times * (loss["background"] - loss["target"]), len(sizes)) / np.maximum(sizes, 1)
 
 
 def domain_scores(docs: DataFrame, is_target: Column, order: int = ORDER) -> DataFrame:
     """``doc_id, n_bytes, score`` of ``docs`` (``doc_id, text``); higher scores are more like the rows where ``is_target`` holds."""
+    if not 1 <= order <= 5:
+        raise ValueError("n-grams have 1 to 5 bytes")
     spark = docs.sparkSession
 
     def written(df: DataFrame, name: str) -> DataFrame:
@@ -116,25 +148,30 @@ def domain_scores(docs: DataFrame, is_target: Column, order: int = ORDER) -> Dat
         df.write.option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
-    blocks = written(docs.select("doc_id", "text", F.coalesce(is_target, F.lit(False)).alias("is_target"),
-                                 F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")), "text-blocks")
+    blocks = written(in_blocks(docs.select("doc_id", "text", F.coalesce(is_target, F.lit(False)).alias("is_target"))), "text-blocks")
     counts = written(counted(blocks, order), "ngram-counts")
-    wanted = counts.select("block", "gram").join(loss_differences(counts), "gram")
+    model = counts.groupBy("gram").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    single = byte_shares(model)
+    if not single["target"].any():
+        return blocks.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.lit(0.0).alias("score"))
+    context = F.shiftright("gram", 8)
+    contexts = model.groupBy(context.alias("context")).agg(F.sum("background").alias("all_background"), F.sum("target").alias("all_target"))
+    known = model.withColumn("context", context).join(contexts, "context").drop("context")
+    wanted = counts.select("block", "gram").join(known, "gram")
 
     def scored(texts: pd.DataFrame, grams: pd.DataFrame) -> pd.DataFrame:
         grams = grams.sort_values("gram")
-        known, difference = grams["gram"].to_numpy(), grams["difference"].to_numpy()
+        of_target, at = texts["is_target"].to_numpy(bool), 0
         sizes, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
         batch = pa.RecordBatch.from_arrays([pa.array(texts["text"], pa.string())], names=["text"])
         for _, some in small_batches(batch, BATCH_BYTES):
             codes, size = ngrams(some, order)
-            upto = np.r_[0, np.cumsum(difference[np.searchsorted(known, codes)])] if len(codes) else np.zeros(1)
-            ends = np.cumsum(size)
             sizes.append(size)
-            scores.append((upto[ends] - upto[ends - size]) / np.maximum(size, 1))
+            scores.append(text_scores(codes, size, of_target[at:at + len(size)], grams, single, order))
+            at += len(size)
         return pd.DataFrame({"doc_id": texts["doc_id"], "n_bytes": np.concatenate(sizes), "score": np.concatenate(scores)})
 
-    return (blocks.select("block", "doc_id", "text").groupBy("block").cogroup(wanted.groupBy("block"))
+    return (blocks.groupBy("block").cogroup(wanted.groupBy("block"))
             .applyInPandas(scored, "doc_id long, n_bytes long, score double"))
 
 

@@ -50,6 +50,53 @@ def test_the_classifier_finds_one_spoilt_passage_in_texts_it_has_not_seen(spark)
     assert len(right) > 50 and np.mean(right) > 0.9
 
 
+def test_the_classifier_tells_language_from_the_same_letters_and_words_in_disorder(spark):
+    rng = np.random.default_rng(2)
+    rotated = str.maketrans("abcdefghijklmnopqrstuvwxyz", "nopqrstuvwxyzabcdefghijklm")
+    spoil = (lambda words: " ".join(words).translate(rotated).split(),
+             lambda words: ["".join(rng.permutation(list(w))) for w in words],
+             lambda words: rng.permutation(words).tolist())
+    rows, labels = [], []
+    # Made-up texts of phrases; in every second one a third of the words is spoilt in one of three ways.
+    for i in range(1200):
+        words = [w for at in rng.integers(0, len(WORDS) - 12, 16) for w in WORDS[at:at + 12]]
+        if i % 2:
+            at = int(rng.integers(0, 120))
+            words[at:at + 64] = spoil[i // 2 % 3](words[at:at + 64])
+        rows.append((i, " ".join(words), "en", "a"))
+        labels.append((i, 1 - i % 2, 0))
+    got = [r for r in quality_classifier.document_quality(spark, with_labels(rows, labels)).collect() if r.held_out]
+    for way in range(3):
+        bad = [r.score for r in got if r.doc_id % 2 and r.doc_id // 2 % 3 == way]
+        good = [r.score for r in got if r.doc_id % 2 == 0]
+        assert np.mean([b < g for b in bad for g in good]) > 0.9, way
+
+
+def test_the_slopes_are_those_of_the_loss():
+    rng = np.random.default_rng(6)
+    counts, labels, share = np.array([1, 4, 2]), np.array([1.0, 0.0, 1.0]), np.array([0.2, 0.5, 0.3])
+    x = rng.normal(size=(7, 5))
+    model = {"mean": x.mean(axis=0), "spread": x.std(axis=0), "encode": rng.normal(size=(5, 4)), "shift": rng.normal(size=4),
+             "content": rng.normal(size=(4, 3)), "gate": rng.normal(size=(4, 3)), "weigh": rng.normal(size=3), "judge": rng.normal(size=4), "bias": np.ones(1)}
+
+    def loss(changed):
+        score = quality_classifier.forward(changed, x, np.cumsum(counts) - counts, np.repeat(np.arange(3), counts))["score"]
+        return -(share * np.log(np.where(labels == 1, score, 1 - score))).sum()
+
+    for name, slope in quality_classifier.slopes(model, x, counts, labels, share).items():
+        for at in np.ndindex(slope.shape):
+            step = np.zeros(slope.shape)
+            step[at] = 1e-5
+            assert abs((loss(model | {name: model[name] + step}) - loss(model | {name: model[name] - step})) / 2e-5 - slope[at]) < 1e-7
+
+
+def test_learning_takes_whole_texts_up_to_a_size_and_copies_once(spark):
+    docs = spark.createDataFrame([(i % 40, "x" * 10) for i in range(400)] + [(40, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    taken = quality_classifier.training_texts(docs, labels, size=95).collect()
+    assert Counter(r.quality for r in taken if r.text) == {0: 10, 1: 10}
+
+
 def test_scores_without_labels_are_even(spark, documents_dir):
     docs = spark.read.parquet(f"{documents_dir}/documents.parquet")
     labels = spark.createDataFrame([], "doc_id long, quality int")
@@ -58,23 +105,35 @@ def test_scores_without_labels_are_even(spark, documents_dir):
 
 
 def plain_domain_scores(rows, order):
-    """The same models with dictionaries, one n-gram at a time."""
+    """The same models with dictionaries, built anew for each text from all the others."""
     grams = lambda t: [((b"\n" * (order - 1) + t)[i:i + order]) for i in range(len(t))]
-    models = []
-    for chosen in (rows, [r for r in rows if r[2]]):
-        seen = Counter(g for _, t, _ in chosen for g in grams((t or "").encode()))
-        contexts, single = Counter(), Counter()
-        for g, n in seen.items():
-            contexts[g[:-1]] += n
-            single[g[-1]] += n
-        models.append((seen, contexts, single, sum(single.values())))
-
-    def chance(model, g):
-        seen, contexts, single, every = model
-        return (seen[g] + domain_scores.PRIOR * (single[g[-1]] + 1) / (every + 256)) / (contexts[g[:-1]] + domain_scores.PRIOR)
-
-    return Counter((i, len((t or "").encode()), round(sum(np.log(chance(models[1], g) / chance(models[0], g)) for g in grams((t or "").encode()))
-                                                      / max(1, len((t or "").encode())), 6) + 0.0) for i, t, _ in rows)
+    rows = [(i, (t or "").encode(), good) for i, t, good in rows]
+    single = [Counter(x for _, t, good in rows for x in t if good or everything) for everything in (True, False)]
+    size = sum(single[1].values())
+    seen = [Counter(g for _, t, good in rows for g in grams(t) if good or everything) for everything in (True, False)]
+    result = Counter()
+    for i, text, good in rows:
+        own, score = Counter(grams(text)), 0.0
+        for sign, bytes_, model, counted in ((-1, single[0], seen[0], True), (1, single[1], seen[1], good)):
+            others = model - own if counted else model
+            contexts, scale = Counter(), size / sum(bytes_.values())
+            for g, n in others.items():
+                contexts[g[:-1]] += n * scale
+            for g, n in own.items():
+                share = (bytes_[g[-1]] * scale + 1) / (size + 256)
+                score += sign * n * np.log((others[g] * scale + domain_scores.PRIOR * share) / (contexts[g[:-1]] + domain_scores.PRIOR))
+        result[i, len(text), round(score / max(1, len(text)), 6) + 0.0] += 1
+    return result
+
+
+def test_target_texts_score_no_higher_than_equally_good_ones(spark):
+    rng = np.random.default_rng(4)
+    # Made-up texts: two thirds draw their words evenly, the others from half of them; the target is half of the former.
+    rows = [(i, " ".join(rng.choice(WORDS if i % 3 else WORDS[:30], 150)), i % 3 > 0 and i % 2 == 0) for i in range(600)]
+    got = domain_scores.domain_scores(spark.createDataFrame(rows, "doc_id long, text string, good boolean"), F.col("good")).collect()
+    median = lambda chosen: np.median([r.score for r in got if chosen(r.doc_id)])
+    used, unseen, others = median(lambda i: i % 3 and i % 2 == 0), median(lambda i: i % 3 and i % 2), median(lambda i: i % 3 == 0)
+    assert abs(used - unseen) < 0.1 * (unseen - others)
 
 
 def test_domain_scores_equal_the_plain_models(spark):
