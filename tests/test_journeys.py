@@ -100,3 +100,13 @@ def test_recommendations_are_new_to_the_shopper_and_follow_taste(spark):
         assert [r[0] for r in mine] == list(range(1, 11))
         assert all(item // 100 == 1 + (u > 5) for _, item, _ in mine[:new]) and [s for *_, s in mine] == sorted((s for *_, s in mine), reverse=True)
     assert recommendations.item_recommendations(spark, tables()).count() == 0
+
+
+def test_recommendations_look_up_few_places_of_a_shopper_with_many_categories(spark):
+    item = "struct<popularity:bigint,item_id:bigint>"
+    categories = spark.createDataFrame([(c, c, (1000 - c, 10 * c), 0.005) for c in range(1, 201)], f"category int, number int, first {item}, usual double")
+    # The shopper knows the first item of every second category; category 200 has no other item.
+    known = spark.createDataFrame([(1, 1, c, 1, (900 - c, 10 * c + 1) if c < 200 else None) for c in range(2, 201, 2)],
+                                  f"user_id bigint, times bigint, category int, place int, following {item}")
+    got = [(r.category, r.place) for r in recommendations.places_to_look_up(known, categories, 10).collect()]
+    assert sorted(got) == [(c, place) for turn, c in enumerate(range(2, 21, 2)) for place in range(2, 12 - turn)]
