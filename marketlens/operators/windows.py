@@ -13,12 +13,16 @@ shuffle, so the data volume after the first exchange depends on the number
 of keys and panes, not on the number of rows (Li et al., "No Pane, No Gain",
 SIGMOD Record 2005).  Then
 
-* low overlap: each pane is copied into its windows and summed;
-* high overlap: each pane adds ``+count`` at its first window and ``-count``
-  after its last; a running sum per key over the sorted change points gives
-  the count of every window, and only stretches with a positive count are
-  expanded into output rows.  Work per key is bounded by the number of panes
-  in the key's time span, whatever the data volume.
+each pane adds ``+count`` at its first window and ``-count`` after its last; a
+running sum per key over the sorted change points gives the count of every
+window, and only stretches with a positive count are expanded into output rows.
+Work per key is bounded by the number of panes in the key's time span, whatever
+the data volume.
+
+* low overlap: the rows of a stretch are written where its key was summed, so
+  only change points are shuffled and sorted, never the windows themselves;
+* high overlap: equal change points are summed first, and long stretches are
+  cut and spread over many tasks before they are expanded.
 """
 
 from __future__ import annotations
@@ -29,9 +33,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import col_, floor_div
+from marketlens.operators.spread import shuffle_tasks, spread
 
-# Up to this many windows per pane, copying panes is cheaper than the
-# running-sum form (which sorts per key).
+# Up to this many windows per pane, stretches are expanded in place.
 DEFAULT_COPY_LIMIT = 24
 
 
@@ -73,10 +77,15 @@ def sliding_aggregate(df: DataFrame, keys: list[str], time_col, size: int, slide
         panes = panes.where(first_k <= last_k)
 
     if overlap <= copy_limit:
-        out = (panes
-               .select(*keys, F.explode(F.sequence(first_k, last_k)).alias("_k"), *measures)
-               .groupBy(*keys, "_k")
-               .agg(*[F.sum(m).alias(m) for m in measures]))
+        change = F.array(F.struct(first_k.alias("_k"), *measures),
+                         F.struct((last_k + 1).alias("_k"), *[(-F.col(m)).alias(m) for m in measures]))
+        by_key = Window.partitionBy(*keys).orderBy("_k")
+        # Change points of one window share a sum, and only the last of them has a stretch.
+        levels = (spread(panes.select(*keys, F.inline(change)), *keys)
+                  .select(*keys, "_k", F.lead("_k").over(by_key).alias("_next"),
+                          *[F.sum(m).over(by_key).alias(m) for m in measures])
+                  .where((F.col(count_name) > 0) & (F.col("_next") > F.col("_k"))))
+        out = levels.select(*keys, F.explode(F.sequence("_k", F.col("_next") - 1)).alias("_k"), *measures)
     else:
         opens = panes.select(*keys, first_k.alias("_k"), *measures)
         closes = panes.select(*keys, (last_k + 1).alias("_k"),
@@ -98,18 +107,13 @@ def sliding_aggregate(df: DataFrame, keys: list[str], time_col, size: int, slide
                   .select(*keys, *measures, F.col("_next"),
                           F.explode(F.sequence(F.col("_k"), F.col("_next") - 1, F.lit(expand_chunk)))
                           .alias("_c"))
-                  .repartition(_expand_partitions(df), *keys, "_c"))
+                  .repartition(shuffle_tasks(df), *keys, "_c"))
         out = chunks.select(
             *keys, F.explode(F.sequence(F.col("_c"), F.least(F.col("_c") + expand_chunk, F.col("_next")) - 1))
             .alias("_k"), *measures)
     return out.select(*keys, (F.col("_k") * F.lit(slide)).alias("window_end"), *measures)
 
 
-def _expand_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def window_copies(df: DataFrame, time_col, size: int, slide: int) -> DataFrame:
     """Each row once per window containing it, with ``window_end`` added.
 
