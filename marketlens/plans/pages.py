@@ -110,17 +110,17 @@ def unique_visitors_per_page_daily(spark: SparkSession, data_dir: str) -> DataFr
             .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("ip").alias("visitors")))
 
 
-def approx_unique_visitors_per_page_daily(spark: SparkSession, data_dir: str,
-                                          rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct client addresses per URL and UTC day.
+def approx_unique_visitors_per_page_daily(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct client addresses per URL and UTC day.
 
-    The sketch merges map-side, so memory per group is fixed however many
-    requests a page gets.  The estimate is clamped to ``[1, requests]``.
+    A sketch grows with the addresses it has seen, up to ``2 ** precision`` bytes, so
+    the many pages with few visitors take little memory and a busy one has a fixed limit.
+    The estimate is clamped to ``[1, requests]``.
     """
     agg = (get_requests(spark, data_dir)
            .groupBy(utc_day("event_ts").alias("day"), "url")
            .agg(F.count(F.lit(1)).alias("requests"),
-                F.approx_count_distinct("ip", rsd).alias("_est")))
+                F.hll_sketch_estimate(F.hll_sketch_agg("ip", precision)).alias("_est")))
     return agg.select("day", "url", "requests",
                       F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("requests")).alias("visitors_estimate"))
 
