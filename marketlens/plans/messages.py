@@ -21,13 +21,14 @@ def decoded_behaviors(messages: DataFrame) -> DataFrame:
     A time that no timestamp can show, such as one in microseconds, makes a message invalid.
     ``messages`` has ``partition, offset, value``, from a table or a stream.
     """
-    parts = F.split("value", ",", -1)
-
     def typed(i: int, kind: str) -> Column:
-        raw = F.get(parts, i)
+        raw = F.get("parts", F.lit(i))
         return raw if kind == "string" else F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast(kind))
 
-    fields = messages.select("partition", "offset", F.coalesce(F.size(parts), F.lit(0)).alias("_n"), *(typed(i, kind).alias(name) for i, (name, kind) in enumerate(FIELDS)))
+    fields = F.struct(F.coalesce(F.size("parts"), F.lit(0)).alias("_n"), *(typed(i, kind).alias(name) for i, (name, kind) in enumerate(FIELDS)))
+    # As a row of its own a message is split and typed once, and not again for each condition on its fields.
+    fields = (messages.select("partition", "offset", F.split("value", ",", -1).alias("parts"))
+              .select("partition", "offset", F.inline(F.array(fields))))
     missing = F.coalesce(*(F.when(F.col(name).isNull(), F.lit(f"bad_{name}")) for name, kind in FIELDS if kind != "string"))
     reason = (F.when(F.col("_n") < len(FIELDS), F.lit("too_few_fields"))
               .otherwise(F.coalesce(missing, F.when(epoch_to_ts("ts").isNull(), F.lit("ts_out_of_range")))))
