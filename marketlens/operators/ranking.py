@@ -43,8 +43,9 @@ def ranking_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Rows to retract (``is_add`` false) and add (true) to turn one ranking into the next.
 
     Multiset difference both ways, so repeated equal rows are handled; applying
-    retracts then adds to ``previous`` yields ``current``.
+    retracts then adds to ``previous`` yields ``current``.  Each ranking is worked out once.
     """
-    retract = previous.exceptAll(current).withColumn("is_add", F.lit(False))
-    add = current.exceptAll(previous).withColumn("is_add", F.lit(True))
-    return retract.unionByName(add)
+    both = previous.withColumn("_change", F.lit(-1)).unionByName(current.withColumn("_change", F.lit(1)))
+    changed = both.groupBy(*previous.columns).agg(F.sum("_change").alias("_change")).where(F.col("_change") != 0)
+    return (changed.withColumn("is_add", F.col("_change") > 0)
+            .withColumn("_change", F.explode(F.array_repeat(F.lit(0), F.abs("_change").cast("int")))).drop("_change"))

@@ -63,13 +63,13 @@ class LiveWindows:
     def keep(self, rows: DataFrame, name: str, batch_id: int, partition: str) -> None:
         write_batch(rows, os.path.join(self.folder, name), batch_id, [partition])
 
-    def panes(self, days: list[int], upto: int, summed_before: int | None = None) -> DataFrame:
-        """Events by key and pane on ``days``, of the batches up to ``upto``, from the latest sums and what came after them."""
+    def pane_parts(self, days: list[int], upto: int, summed_before: int | None = None) -> DataFrame:
+        """Parts of the events by key and pane on ``days``, of the batches up to ``upto``: the latest sums and what came after them."""
         summed = self.kept("sums", self.pane_schema).where(F.col("day").isin(days) & (F.col("batch_id") < (upto + 1 if summed_before is None else summed_before)))
         latest = dict.fromkeys(days, -1) | {r.day: r.last for r in summed.groupBy("day").agg(F.max("batch_id").alias("last")).collect()}
         of_day = lambda later: reduce(or_, ((F.col("day") == d) & (F.col("batch_id") > b if later else F.col("batch_id") == b) for d, b in latest.items()))
         parts = self.kept("panes", self.pane_schema).where((F.col("batch_id") <= upto) & of_day(True))
-        return summed.where(of_day(False)).unionByName(parts).groupBy("day", self.key, "pane").agg(F.sum("cnt").alias("cnt"))
+        return summed.where(of_day(False)).unionByName(parts)
 
     def add(self, events: DataFrame, batch_id: int) -> list[int]:
         """Keep the batch's new events (``seq``, key, ``ts``); gives the days of all windows they are in."""
@@ -92,12 +92,13 @@ class LiveWindows:
         finally:
             new.unpersist()
         if touched and batch_id % SUMMED_BATCHES == SUMMED_BATCHES - 1:
-            self.keep(self.panes(sorted({r.day for r in touched}), batch_id, batch_id), "sums", batch_id, "day")
+            parts = self.pane_parts(sorted({r.day for r in touched}), batch_id, batch_id)
+            self.keep(parts.groupBy("day", self.key, "pane").agg(F.sum("cnt").alias("cnt")), "sums", batch_id, "day")
         return sorted({r.end for r in touched})
 
     def counts(self, days: list[int], upto: int) -> DataFrame:
         """Key, ``window_end`` and ``cnt`` of all windows that end on ``days``."""
-        near = self.panes(sorted({*days, *(d - 1 for d in days)}), upto)
+        near = self.pane_parts(sorted({*days, *(d - 1 for d in days)}), upto)
         start = F.col("pane") * gcd(self.size, self.slide)
         counted = sliding_aggregate(near, [self.key], start, self.size, self.slide, {"events": F.col("cnt")})
         return counted.where(floor_div("window_end", DAY).isin(days)).select(self.key, "window_end", F.col("events").alias("cnt"))
