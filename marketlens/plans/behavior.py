@@ -18,6 +18,7 @@ from marketlens.functions.columns import (business_day, floor_div, hour_start, i
                                           keep_events, utc_day, window_label)
 from marketlens.operators.ranking import ranking_report, top_n
 from marketlens.operators.scans import Scan, scan_before, seq_bucket, time_bucket
+from marketlens.operators.spread import shuffle_tasks
 from marketlens.operators.windows import sliding_aggregate, windows_missed, windows_per_event
 from marketlens.session import scratch_path
 from marketlens.sources.tables import read_table
@@ -108,11 +109,21 @@ FROM (
 WHERE row_num <= 5
 """
 # Window counts over a registered view of parsed events with an event-time column.
+# Views are counted in 5-minute panes first, and an item's panes meet in one of {tasks} tasks before they
+# are copied into their hours, so neither copies of views nor windows are shuffled.
 ITEM_COUNTS_SQL = """(
-    SELECT item_id, window.end AS window_end, COUNT(*) AS cnt
-    FROM {view}
-    WHERE behavior = 'pv'
-    GROUP BY item_id, window(event_time, '1 hour', '5 minutes')
+    SELECT item_id, window_end, SUM(views) AS cnt
+    FROM (
+      SELECT /*+ REPARTITION({tasks}, item_id) */ item_id, pane, views
+      FROM (
+        SELECT item_id, window.start AS pane, COUNT(*) AS views
+        FROM {view}
+        WHERE behavior = 'pv'
+        GROUP BY item_id, window(event_time, '5 minutes')
+      ) counted
+    ) panes
+    LATERAL VIEW explode(sequence(pane + INTERVAL '5' MINUTE, pane + INTERVAL '1' HOUR, INTERVAL '5' MINUTE)) ends AS window_end
+    GROUP BY item_id, window_end
   )"""
 
 
@@ -129,7 +140,7 @@ def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     views = page_views(spark, data_dir, "behavior")
     view = register_events(views, f"behavior_events_{uuid.uuid4().hex[:8]}",
                            ["item_id", "behavior"])
-    ranked = spark.sql(HOT_ITEMS_RANKING_SQL.format(counts=ITEM_COUNTS_SQL.format(view=view)))
+    ranked = spark.sql(HOT_ITEMS_RANKING_SQL.format(counts=ITEM_COUNTS_SQL.format(view=view, tasks=shuffle_tasks(views))))
     # The query is resolved by now and no longer needs the name.
     spark.catalog.dropTempView(view)
     return ranked.select("item_id", "window_end", "cnt", F.col("row_num").cast("bigint"))
