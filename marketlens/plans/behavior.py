@@ -18,7 +18,7 @@ from marketlens.functions.columns import (business_day, floor_div, hour_start, i
                                           keep_events, utc_day, window_label)
 from marketlens.operators.ranking import ranking_report, top_n
 from marketlens.operators.scans import Scan, scan_before, seq_bucket, time_bucket
-from marketlens.operators.spread import shuffle_tasks
+from marketlens.operators.spread import shuffle_tasks, spread
 from marketlens.operators.windows import sliding_aggregate, windows_missed, windows_per_event
 from marketlens.session import scratch_path
 from marketlens.sources.tables import read_table
@@ -42,7 +42,7 @@ def behavior_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per ``seq``: redelivered copies are identical, so any copy will do."""
-    return df.dropDuplicates(["seq"])
+    return spread(df, "seq").dropDuplicates(["seq"])
 
 
 def page_views(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:

@@ -5,9 +5,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import top_n
+from marketlens.operators.ranking import ranking_changes, top_n
 from marketlens.operators.scans import Scan, scan_before
 from marketlens.operators.windows import sliding_aggregate, window_copies, windows_missed
+from marketlens.plans.behavior import ITEM_COUNTS_SQL, distinct_records
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -80,3 +81,39 @@ def test_top_n_keeps_n_with_ties_broken_by_key(spark):
     assert sorted((r.w, r["rank"], r.k) for r in got.collect()) == [(1, 1, "a"), (1, 2, "b"), (2, 1, "z")]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_windows_are_written_where_their_key_was_summed(spark):
+    df = spark.createDataFrame([(k, 300 * p) for k in range(20) for p in range(30)], "key int, t bigint")
+    got = sliding_aggregate(df, ["key"], "t", 3600, 300).withColumn("task", F.spark_partition_id())
+    tasks = got.groupBy("key").agg(F.count_distinct("task").alias("n"), F.sum("cnt").alias("cnt"))
+    assert {(r.n, r.cnt) for r in tasks.collect()} == {(1, 360)}
+    assert got.select("task").distinct().count() > 1
+
+
+def test_distinct_records_stay_in_many_small_parts(spark):
+    df = spark.createDataFrame([(i // 2, "pv") for i in range(200)], "seq bigint, behavior string")
+    parts = distinct_records(df).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 1 and sum(r["count"] for r in parts) == 100
+
+
+def test_ranking_changes_work_out_each_ranking_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def place(x):
+        worked_out.add(1)
+        return x
+
+    ranking = lambda rows: spark.createDataFrame(rows, "item int, x int").select("item", place("x").alias("place"))
+    changes = ranking_changes(ranking([(1, 1), (2, 2), (2, 2)]), ranking([(1, 1), (3, 2), (None, 3)])).collect()
+    assert sorted(((r.is_add, r.item or 0, r.place) for r in changes)) == [(False, 2, 2), (False, 2, 2), (True, 0, 3), (True, 3, 2)]
+    assert worked_out.value == 6
+
+
+def test_item_windows_in_sql_are_added_up_where_the_panes_met(spark):
+    events = spark.createDataFrame([(k, "pv", 300 * p) for k in range(20) for p in range(30)], "item_id bigint, behavior string, t bigint")
+    events.withColumn("event_time", F.timestamp_seconds("t")).createOrReplaceTempView("made_up_views")
+    counts = spark.sql("SELECT * FROM " + ITEM_COUNTS_SQL.format(view="made_up_views", tasks=8)).withColumn("task", F.spark_partition_id())
+    tasks = counts.groupBy("item_id").agg(F.count_distinct("task").alias("n"), F.sum("cnt").alias("cnt")).collect()
+    assert {(r.n, r.cnt) for r in tasks} == {(1, 360)} and counts.select("task").distinct().count() > 1
