@@ -18,7 +18,7 @@ from marketlens.functions.columns import (business_day, floor_div, hour_start, i
                                           keep_events, utc_day, window_label)
 from marketlens.operators.ranking import ranking_report, top_n
 from marketlens.operators.scans import Scan, scan_before, seq_bucket, time_bucket
-from marketlens.operators.spread import shuffle_tasks, spread
+from marketlens.operators.spread import shuffle_tasks, spread, tasks_for
 from marketlens.operators.windows import sliding_aggregate, windows_missed, windows_per_event
 from marketlens.session import scratch_path
 from marketlens.sources.tables import read_table
@@ -42,25 +42,30 @@ def behavior_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per ``seq``: redelivered copies are identical, so any copy will do."""
-    return spread(df, "seq").dropDuplicates(["seq"])
+    return spread(df, "seq", tasks=tasks_for(df)).dropDuplicates(["seq"])
 
 
-def page_views(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """Distinct page-view records: behaviour exactly ``pv`` with item and time."""
+def landed_views(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Page-view records as delivered, copies included: behaviour exactly ``pv`` with item and time."""
     ub = behavior_records(spark, data_dir)
     views = ub.where(keep_events("behavior", "pv") & F.col("item_id").isNotNull()
                      & F.col("ts").isNotNull())
-    return distinct_records(views.select("seq", "item_id", "ts", *cols))
+    return views.select("seq", "item_id", "ts", *cols)
+
 
+def page_views(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Distinct page-view records."""
+    return distinct_records(landed_views(spark, data_dir, *cols))
 
-def item_view_window_counts(views: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES) -> DataFrame:
-    """Views per item and sliding window: ``item_id, window_end (epoch s), cnt``."""
-    return sliding_aggregate(views, ["item_id"], "ts", size, slide)
+
+def view_windows(views: DataFrame, key: str, size: int = HOUR, slide: int = FIVE_MINUTES, **measures) -> DataFrame:
+    """Views per ``key`` and sliding window, from views as delivered: ``key, window_end (epoch s), cnt``."""
+    return sliding_aggregate(views, [key], "ts", size, slide, once="seq", tasks=tasks_for(views), **measures)
 
 
 def ranked_hot_items(spark: SparkSession, data_dir: str, n: int = 5,
                      size: int = HOUR, slide: int = FIVE_MINUTES) -> DataFrame:
-    counts = item_view_window_counts(page_views(spark, data_dir), size, slide)
+    counts = view_windows(landed_views(spark, data_dir), "item_id", size, slide)
     return top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("item_id")], n)
 
 
@@ -75,15 +80,13 @@ def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per item for every hour-long window sliding every 5 minutes."""
-    counts = item_view_window_counts(page_views(spark, data_dir))
+    counts = view_windows(landed_views(spark, data_dir), "item_id")
     return counts.select("item_id", F.timestamp_seconds("window_end").alias("window_end"), "cnt")
 
 
 def item_mean_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean event time (whole epoch seconds) of each item's views per sliding hour."""
-    views = page_views(spark, data_dir)
-    agg = sliding_aggregate(views, ["item_id"], "ts", HOUR, FIVE_MINUTES,
-                            sums={"ts_sum": F.col("ts")}, count_name="views")
+    agg = view_windows(landed_views(spark, data_dir), "item_id", sums={"ts_sum": F.col("ts")}, count_name="views")
     # Integer division of non-negative sums: the mean rounded down to a second.
     return agg.select("item_id", F.timestamp_seconds("window_end").alias("window_end"), "views",
                       F.expr("ts_sum div views").alias("mean_ts"))
@@ -91,8 +94,8 @@ def item_mean_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 5 minutes, the five categories with most views in the last hour."""
-    views = page_views(spark, data_dir, "category_id").where(F.col("category_id").isNotNull())
-    counts = sliding_aggregate(views, ["category_id"], "ts", HOUR, FIVE_MINUTES)
+    views = landed_views(spark, data_dir, "category_id").where(F.col("category_id").isNotNull())
+    counts = view_windows(views, "category_id")
     ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("category_id")], 5)
     return ranked.select(F.timestamp_seconds("window_end").alias("window_end"), "rank",
                          "category_id", "cnt")

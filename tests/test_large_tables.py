@@ -3,11 +3,27 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from marketlens.operators import spread
+from marketlens.plans import behavior
 from marketlens.streaming import jobs
+from tests.fixtures import tables
 
 T0 = 1_772_409_600  # 2026-03-02 00:00:00 UTC
 
 
+@pytest.fixture
+def small_parts(monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 50)
+
+
+def dealt_by_number(df, tasks):
+    """How often the plan deals rows out to so many tasks."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count(f", {tasks}), REPARTITION_BY_NUM")
+
+
 def test_a_live_table_keeps_equal_windows_in_one_row(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     live = jobs.live_item_views(spark, folder)
@@ -19,3 +35,14 @@ def test_a_live_table_keeps_equal_windows_in_one_row(spark):
     live.merge(view(1, 84_600), 2)
     got = {r.window_end - T0: r.cnt for r in live.table().collect()}
     assert got == {84_900: 1, 88_500: 1} | {end: 2 for end in range(85_200, 88_201, 300)}
+
+
+def views(n):
+    """Made-up views of a hundred items, each delivered twice."""
+    return tables(user_behavior=[(i, i % 9, i % 100, 1, "pv", T0 + 7 * i) for i in range(n)] * 2)
+
+
+def test_view_counts_use_more_tasks_for_more_views(spark, small_parts):
+    counts = behavior.item_view_counts(spark, views(1000)).withColumn("task", F.spark_partition_id())
+    assert counts.agg(F.sum("cnt")).first()[0] == 12 * 1000
+    assert counts.select("task").distinct().count() > 8
