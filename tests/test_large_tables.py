@@ -46,3 +46,8 @@ def test_view_counts_use_more_tasks_for_more_views(spark, small_parts):
     counts = behavior.item_view_counts(spark, views(1000)).withColumn("task", F.spark_partition_id())
     assert counts.agg(F.sum("cnt")).first()[0] == 12 * 1000
     assert counts.select("task").distinct().count() > 8
+
+
+@pytest.mark.parametrize("job", [behavior.hot_items])
+def test_rankings_sort_windows_in_parts_of_bounded_size(spark, small_parts, job):
+    assert dealt_by_number(job(spark, views(1000)), 40) == 2
