@@ -48,6 +48,6 @@ def test_view_counts_use_more_tasks_for_more_views(spark, small_parts):
     assert counts.select("task").distinct().count() > 8
 
 
-@pytest.mark.parametrize("job", [behavior.hot_items])
+@pytest.mark.parametrize("job", [behavior.hot_items, behavior.hot_items_report])
 def test_rankings_sort_windows_in_parts_of_bounded_size(spark, small_parts, job):
     assert dealt_by_number(job(spark, views(1000)), 40) == 2
