@@ -207,21 +207,32 @@ def session_records(spark: SparkSession, data_dir: str, gap: int = SESSION_GAP,
     """Records with the ``session_start`` of their shopper's session.
 
     A session starts at a shopper's first record and at every record whose
-    time is ``gap`` or more after the previous one.  The previous record comes
-    from a bucketed scan, so a very active shopper is spread over many tasks.
+    time is ``gap`` or more after the previous one.  Records are split where a
+    shopper's records of some hours meet, so a very active shopper is spread over
+    many tasks; only sessions that go on from earlier hours take their start from there.
     """
     ub = behavior_records(spark, data_dir)
-    rec = distinct_records(ub.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-                           .select("seq", "user_id", "item_id", "behavior", "ts"))
-    with_prev = scan_before(rec, ["user_id"], [F.col("ts"), F.col("seq")], time_bucket("ts", bucket_seconds),
-                            [Scan("prev_ts", F.col("ts"), "prev")])
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") >= gap), F.col("ts")))
-    # Session of a record: the latest session start at or before it.
-    with_start = scan_before(starts, ["user_id"], [F.col("ts"), F.col("seq")],
-                             time_bucket("ts", bucket_seconds),
-                             [Scan("_prior_start", F.col("_start"), "max")])
-    return with_start.withColumn("session_start", F.coalesce(F.col("_start"), F.col("_prior_start")))
+    tasks = tasks_for(ub)
+    landed = (ub.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+              .select("seq", "user_id", "item_id", "behavior", "ts", time_bucket("ts", bucket_seconds).alias("_bucket")))
+    rec = spread(landed, "user_id", "_bucket", tasks=tasks).dropDuplicates(["seq", "user_id", "_bucket"])
+    by_time = Window.partitionBy("user_id", "_bucket").orderBy("ts")
+    rec = rec.withColumn("_prev", F.lag("ts").over(by_time))
+    starts = F.when(F.col("_prev").isNull() | (F.col("ts") - F.col("_prev") >= gap), F.col("ts"))
+    split = rec.withColumn("_start", F.max(starts).over(by_time)).drop("_prev")
+
+    edges = split.groupBy("user_id", "_bucket").agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.max("_start").alias("_latest"))
+    by_bucket = Window.partitionBy("user_id").orderBy("_bucket")
+    goes_on = F.coalesce(F.col("_first") - F.lag("_last").over(by_bucket) < gap, F.lit(False))
+    # The latest session that began in these hours, if any did.
+    began = F.when(~F.col("_goes_on") | (F.col("_latest") > F.col("_first")), F.col("_latest"))
+    earlier = (spread(edges, "user_id", tasks=tasks).withColumn("_goes_on", goes_on)
+               .withColumn("_earlier", F.max(began).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+               .where("_goes_on").select("user_id", "_bucket", "_first", "_earlier"))
+    start = F.when(F.col("_start") == F.col("_first"), F.col("_earlier")).otherwise(F.col("_start"))
+    return split.join(earlier, ["user_id", "_bucket"], "left").select(
+        "seq", "user_id", "item_id", "behavior", "ts", start.alias("session_start"))
 
 
 def shopper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

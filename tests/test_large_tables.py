@@ -51,3 +51,15 @@ def test_view_counts_use_more_tasks_for_more_views(spark, small_parts):
 @pytest.mark.parametrize("job", [behavior.hot_items, behavior.hot_items_report])
 def test_rankings_sort_windows_in_parts_of_bounded_size(spark, small_parts, job):
     assert dealt_by_number(job(spark, views(1000)), 40) == 2
+
+
+def test_sessions_go_on_over_many_hours(spark, small_parts):
+    # Made-up shoppers: 1 never rests for two days, 2 rests exactly half an hour at midnight, 3 comes once in a while.
+    times = {1: range(0, 172_800, 1200), 2: [*range(0, 84_601, 600), *range(86_400, 90_000, 600)], 3: range(0, 172_800, 20_000)}
+    records = [(user, i, t) for user, ts in times.items() for i, t in enumerate(ts)]
+    d = tables(user_behavior=[(seq, user, i, 1, "buy", T0 + t) for seq, (user, i, t) in enumerate(records)] * 2)
+    got = behavior.session_records(spark, d)
+    starts = {(r.user_id, r.ts - T0): r.session_start - T0 for r in got.collect()}
+    assert got.count() == len(records)
+    assert starts == {(user, t): 0 if user == 1 else t if user == 3 else 86_400 * (t >= 86_400) for user, _, t in records}
+    assert dealt_by_number(got, -(-2 * len(records) // 50)) >= 2
