@@ -235,14 +235,21 @@ def session_records(spark: SparkSession, data_dir: str, gap: int = SESSION_GAP,
         "seq", "user_id", "item_id", "behavior", "ts", start.alias("session_start"))
 
 
+# Parts in which the items of a long session are told apart.
+ITEM_PARTS = 16
+
+
 def shopper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per shopper, split by half an hour of inactivity."""
-    sess = session_records(spark, data_dir)
-    return (sess.groupBy("user_id", "session_start")
-            .agg(F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("records"),
-                 F.count_if(F.col("behavior") == "pv").alias("views"),
-                 F.countDistinct("item_id").alias("items")))
+    tasks = tasks_for(behavior_records(spark, data_dir))
+    sess = session_records(spark, data_dir).withColumn("part", F.pmod(F.hash("item_id"), F.lit(ITEM_PARTS)))
+    parts = (spread(sess, "user_id", "session_start", "part", tasks=tasks).groupBy("user_id", "session_start", "part")
+             .agg(F.max("ts").alias("session_end"),
+                  F.count(F.lit(1)).alias("records"),
+                  F.count_if(F.col("behavior") == "pv").alias("views"),
+                  F.countDistinct("item_id").alias("items")))
+    return (spread(parts, "user_id", "session_start", tasks=tasks).groupBy("user_id", "session_start")
+            .agg(F.max("session_end").alias("session_end"), *[F.sum(c).alias(c) for c in ("records", "views", "items")]))
 
 
 def late_behavior_rows(spark: SparkSession, data_dir: str, size: int = HOUR, slide: int = FIVE_MINUTES,

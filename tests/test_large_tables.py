@@ -63,3 +63,10 @@ def test_sessions_go_on_over_many_hours(spark, small_parts):
     assert got.count() == len(records)
     assert starts == {(user, t): 0 if user == 1 else t if user == 3 else 86_400 * (t >= 86_400) for user, _, t in records}
     assert dealt_by_number(got, -(-2 * len(records) // 50)) >= 2
+
+
+def test_long_sessions_count_each_item_once(spark, small_parts):
+    d = tables(user_behavior=[(i, 1, i % 70 or None, 1, "pv" if i % 2 else "cart", T0 + 900 * i) for i in range(400)] * 2)
+    sessions = behavior.shopper_sessions(spark, d)
+    assert [tuple(r) for r in sessions.collect()] == [(1, T0, T0 + 900 * 399, 400, 200, 69)]
+    assert dealt_by_number(sessions, 16) >= 4
