@@ -181,7 +181,9 @@ def test_a_late_request_counts_in_the_windows_still_open(spark):
                 "23:00:00 +0000 POST /end", "23:00:01 +0000 POST /end"]
     for i, request in enumerate(arrivals):
         line = {"seq": [i], "line": [f"10.0.0.1 - - 02/03/2026:{request}"]}
-        pq.write_table(pa.table(line), os.path.join(src, f"{i}.parquet"))
+        path = os.path.join(src, f"{i}.parquet")
+        pq.write_table(pa.table(line), path)
+        os.utime(path, (1_700_000_000 + i,) * 2)  # files arrive in order of their times
     jobs.start_hot_pages(spark, src, sink, checkpoint, max_files_per_trigger=1).awaitTermination()
     got = {}
     for r in spark.read.parquet(sink).selectExpr("url", "unix_seconds(window_end) AS end", "cnt").collect():
